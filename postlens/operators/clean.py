@@ -29,6 +29,17 @@ def clean_posts(posts: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def explode_words(df: DataFrame, *keep, words: F.Column | str = "filtered_words") -> DataFrame:
+    """One row per element of ``words`` as column ``word``, with the ``keep`` columns.
+
+    ``explode_outer`` plus a null filter, not ``explode``: for ``explode``
+    Spark infers a ``size(words) > 0`` filter and pushes it below the
+    projections, which would clean every text twice.
+    """
+    w = F.col(words) if isinstance(words, str) else words
+    return df.select(*keep, F.explode_outer(w).alias("word")).where(F.col("word").isNotNull())
+
+
 def with_label(posts: DataFrame, target_col: str = "target", label_col: str = "label") -> DataFrame:
     """Append the int label read from the delivered label string (null when not an integer)."""
     return posts.withColumn(label_col, labels.read_label(target_col))

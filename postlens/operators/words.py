@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.clean import duckdb_labeled_ctes
+from postlens.operators.clean import duckdb_labeled_ctes, explode_words
 from postlens.operators.ranking import rank_all, top_k
 
 def rank_order() -> tuple:
@@ -30,9 +30,13 @@ def _two_classes(df: DataFrame, values: dict[int, F.Column], value_col: str) ->
 
 def flatten_tokens(labeled: DataFrame, id_col: str = "post_id") -> DataFrame:
     """One row per word occurrence: post id, class, 0-based position and word."""
-    return labeled.select(
-        F.col(id_col), F.col("label").alias("target"), F.posexplode("filtered_words").alias("pos", "word")
-    ).select(id_col, "target", F.col("pos").cast("int"), "word")
+    return (
+        labeled.select(
+            F.col(id_col), F.col("label").alias("target"), F.posexplode_outer("filtered_words").alias("pos", "word")
+        )
+        .where(F.col("word").isNotNull())
+        .select(id_col, "target", F.col("pos").cast("int"), "word")
+    )
 
 
 def class_counts(labeled: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def token_total_by_class(labeled: DataFrame) -> DataFrame:
 def word_counts_by_class(labeled: DataFrame) -> DataFrame:
     """Occurrences of each word in each class (a word twice in a post counts twice)."""
     return (
-        labeled.select(F.col("label").alias("target"), F.explode("filtered_words").alias("word"))
+        explode_words(labeled, F.col("label").alias("target"))
         .groupBy("target", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -119,7 +123,7 @@ def chart_series(labeled: DataFrame, k: int = 20) -> DataFrame:
 def top_words_by_keyword(labeled: DataFrame, k: int = 10) -> DataFrame:
     """Each keyword's ``k`` most frequent words over both classes; null keyword is its own group."""
     counts = (
-        labeled.select("keyword", F.explode("filtered_words").alias("word"))
+        explode_words(labeled, "keyword")
         .groupBy("keyword", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -130,7 +134,7 @@ def top_words_by_keyword(labeled: DataFrame, k: int = 10) -> DataFrame:
 def word_idf(labeled: DataFrame) -> DataFrame:
     """Document frequency and ``ln((N+1)/(n_docs+1))`` of every word, without hashing."""
     n_docs = (
-        labeled.select(F.explode(F.array_distinct("filtered_words")).alias("word"))
+        explode_words(labeled, words=F.array_distinct("filtered_words"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n_docs"))
     )
