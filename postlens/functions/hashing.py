@@ -58,7 +58,7 @@ def _mix(h: str, k: str) -> str:
     return _u32(f"{_rotl(h1, 13)} * 5::UBIGINT + 3864292196::UBIGINT")
 
 
-def duckdb_word_bucket_ctes(words_cte: str, width_expr: str, out_cte: str = "word_buckets") -> str:
+def duckdb_word_bucket_ctes(words_cte: str, width_expr: str, out_cte: str = "word_buckets", prefix: str = "mm") -> str:
     """DuckDB CTEs giving ``out_cte(word, bucket)`` for the words of ``words_cte(word)``.
 
     The words are ASCII, so ``ascii()`` of each character is its byte.
@@ -77,13 +77,13 @@ def duckdb_word_bucket_ctes(words_cte: str, width_expr: str, out_cte: str = "wor
     f5 = _u32("h4 * 3266489909::UBIGINT")
     f6 = "xor(h5, h5 >> 16)"
     return (
-        f"mm0 AS (SELECT word, {reduce} AS h0 FROM {words_cte}),\n"
-        f"mm1 AS (SELECT word, {f1} AS h1 FROM mm0),\n"
-        f"mm2 AS (SELECT word, {f2} AS h2 FROM mm1),\n"
-        f"mm3 AS (SELECT word, {f3} AS h3 FROM mm2),\n"
-        f"mm4 AS (SELECT word, {f4} AS h4 FROM mm3),\n"
-        f"mm5 AS (SELECT word, {f5} AS h5 FROM mm4),\n"
-        f"mm6 AS (SELECT word, {f6} AS h6 FROM mm5),\n"
+        f"{prefix}0 AS (SELECT word, {reduce} AS h0 FROM {words_cte}),\n"
+        f"{prefix}1 AS (SELECT word, {f1} AS h1 FROM {prefix}0),\n"
+        f"{prefix}2 AS (SELECT word, {f2} AS h2 FROM {prefix}1),\n"
+        f"{prefix}3 AS (SELECT word, {f3} AS h3 FROM {prefix}2),\n"
+        f"{prefix}4 AS (SELECT word, {f4} AS h4 FROM {prefix}3),\n"
+        f"{prefix}5 AS (SELECT word, {f5} AS h5 FROM {prefix}4),\n"
+        f"{prefix}6 AS (SELECT word, {f6} AS h6 FROM {prefix}5),\n"
         f"{out_cte} AS (SELECT word, CAST((((CASE WHEN h6 >= 2147483648 THEN h6::BIGINT - 4294967296 "
-        f"ELSE h6::BIGINT END) % ({width_expr})) + ({width_expr})) % ({width_expr}) AS INTEGER) AS bucket FROM mm6)"
+        f"ELSE h6::BIGINT END) % ({width_expr})) + ({width_expr})) % ({width_expr}) AS INTEGER) AS bucket FROM {prefix}6)"
     )
