@@ -27,7 +27,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.hashing import split_side
@@ -333,3 +333,33 @@ def train_and_score(
         raise ValueError(f"unknown model {model_name!r}; expected one of {MODEL_NAMES}")
     elapsed = time.time() - t0
     return scorer, scorer(corpus.test), elapsed
+
+
+# --- a saved featurizer and naive Bayes model ------------------------------------------------
+
+
+def save_scoring_model(featurizer: PipelineModel, nb, path: str) -> None:
+    """Save the featurizer stages and a naive Bayes model as one reloadable pipeline."""
+    PipelineModel(stages=[*featurizer.stages, nb]).write().save(path)
+
+
+def load_scoring_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, int]:
+    pipeline = PipelineModel.load(model_dir)
+    width = len(pipeline.stages[0].vocabulary)
+    return pipeline, width
+
+
+def score_with_saved_model(spark: SparkSession, model_dir: str, cleaned: DataFrame, id_col: str = "post_id") -> DataFrame:
+    """One row per distinct id: ``id, target``, 1 when any of the id's texts predicts 1."""
+    pipeline, width = load_scoring_model(spark, model_dir)
+    scored = score_texts(pipeline, width, cleaned)
+    return scored.groupBy(F.col(id_col).alias("id")).agg(F.max("prediction").cast("int").alias("target"))
+
+
+def score_texts(pipeline: PipelineModel, width: int, cleaned: DataFrame) -> DataFrame:
+    """Append naive Bayes ``score_0``, ``score_1`` and ``prediction`` with a saved featurizer and model."""
+    *featurizer, nb = pipeline.stages
+    vec = features.vectorize(PipelineModel(stages=featurizer), cleaned, width)
+    return score_naive_bayes(nb, vec)
+
+

@@ -208,3 +208,9 @@ WORD_IDF_SQL = (
     "nd AS (SELECT word, count(*) AS n_docs FROM (SELECT unnest(list_distinct(filtered_words)) AS word FROM lp) GROUP BY word)\n"
     "SELECT word, n_docs::BIGINT AS n_docs, ln(((SELECT count(*) FROM lp) + 1) / (n_docs + 1)) AS idf FROM nd"
 )
+
+STREAMING_TOP_WORDS_SQL = (
+    f"WITH {_WORDS},\n"
+    "ranked AS (SELECT target, row_number() OVER (PARTITION BY target ORDER BY n DESC, word) AS rank, word, n FROM wc)\n"
+    "SELECT target::INTEGER AS target, rank::INTEGER AS rank, word, n::BIGINT AS n FROM ranked WHERE rank <= 50"
+)

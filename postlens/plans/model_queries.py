@@ -206,34 +206,13 @@ def submission_export(spark: SparkSession, folder: str, out_dir: str | None = No
     featurizer = features.vector_featurizer(lp, w)
     train = features.vectorize(featurizer, lp, w).select("features", models.binary_label("label"))
     nb = models.fit_naive_bayes(train, smoothing)
-    pipeline = PipelineModel(stages=[*featurizer.stages, nb])
-    pipeline.write().save(f"{out}/model")
+    models.save_scoring_model(featurizer, nb, f"{out}/model")
     unlabeled = clean.clean_posts(read_table(spark, folder, UNLABELED_POSTS))
-    submission = score_with_saved_model(spark, f"{out}/model", unlabeled)
+    submission = models.score_with_saved_model(spark, f"{out}/model", unlabeled)
     submission.write.option("header", True).csv(f"{out}/submission")
     return spark.read.schema("id bigint, target int").option("header", True).csv(f"{out}/submission")
 
 
-def load_scoring_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, int]:
-    pipeline = PipelineModel.load(model_dir)
-    width = len(pipeline.stages[0].vocabulary)
-    return pipeline, width
-
-
-def score_with_saved_model(spark: SparkSession, model_dir: str, cleaned: DataFrame, id_col: str = "post_id") -> DataFrame:
-    """One row per distinct id: ``id, target``, 1 when any of the id's texts predicts 1."""
-    pipeline, width = load_scoring_model(spark, model_dir)
-    scored = score_texts(pipeline, width, cleaned)
-    return scored.groupBy(F.col(id_col).alias("id")).agg(F.max("prediction").cast("int").alias("target"))
-
-
-def score_texts(pipeline: PipelineModel, width: int, cleaned: DataFrame) -> DataFrame:
-    """Append naive Bayes ``score_0``, ``score_1`` and ``prediction`` with a saved featurizer and model."""
-    *featurizer, nb = pipeline.stages
-    vec = features.vectorize(PipelineModel(stages=featurizer), cleaned, width)
-    return models.score_naive_bayes(nb, vec)
-
-
 def timed(fn, *args, **kwargs):
     t0 = time.time()
     return fn(*args, **kwargs), time.time() - t0
@@ -278,17 +257,21 @@ def naive_bayes_model_sql(smoothing: float = 10.0, seed: int = 5) -> str:
 NAIVE_BAYES_MODEL_SQL = naive_bayes_model_sql(10.0, 5)
 
 
-def submission_export_sql(smoothing: float = 10.0) -> str:
-    """Naive Bayes trained on all labeled posts, scoring every unlabeled post; one row per id."""
+def naive_bayes_scoring_sql(source: str, keys: tuple[str, ...], final: str, smoothing: float = 10.0) -> str:
+    """Naive Bayes trained on all labeled posts scoring the rows of ``source``.
+
+    The scored rows are the CTE ``sc(keys..., s0, s1)``; ``final`` selects from it.
+    """
     lam = float(smoothing)
     lp = clean.duckdb_labeled_ctes("lp")
+    key_list = ", ".join(keys)
     return (
         f"WITH {lp},\n{_feature_ctes('lp')},\n"
-        f"{clean.duckdb_clean_ctes('unlabeled_posts', 'uc')},\n"
+        f"{clean.duckdb_clean_ctes(source, 'uc')},\n"
         "uvocab AS (SELECT DISTINCT unnest(filtered_words) AS word FROM uc),\n"
         + duckdb_word_bucket_ctes("uvocab", "(SELECT w FROM wid)", "ubuckets", "um")
         + ",\n"
-        "urws AS (SELECT row_number() OVER () AS rid, post_id, filtered_words FROM uc),\n"
+        f"urws AS (SELECT row_number() OVER () AS rid, {key_list}, filtered_words FROM uc),\n"
         "uocc AS (SELECT rid, unnest(filtered_words) AS word FROM urws),\n"
         "utf AS (SELECT rid, bucket, count(*)::DOUBLE AS tf FROM uocc JOIN ubuckets USING (word) GROUP BY ALL),\n"
         "uw AS (SELECT rid, bucket, tf * idf.idf AS weight FROM utf JOIN idf USING (bucket)),\n"
@@ -301,12 +284,17 @@ def submission_export_sql(smoothing: float = 10.0) -> str:
         f"prior AS (SELECT k.c, ln(coalesce(cls.nc, 0) + {lam}) - ln((SELECT count(*) FROM lp) + 2 * {lam}) AS lp "
         "FROM (VALUES (0), (1)) k(c) LEFT JOIN cls USING (c)),\n"
         "dots AS (SELECT uw.rid, theta.c, sum(uw.weight * theta.lt) AS d FROM uw JOIN theta USING (bucket) GROUP BY ALL),\n"
-        "sc AS (SELECT urws.post_id, (SELECT lp FROM prior WHERE c = 0) + coalesce(d0.d, 0) AS s0, "
+        f"sc AS (SELECT {', '.join('urws.' + k for k in keys)}, (SELECT lp FROM prior WHERE c = 0) + coalesce(d0.d, 0) AS s0, "
         "(SELECT lp FROM prior WHERE c = 1) + coalesce(d1.d, 0) AS s1 "
         "FROM urws LEFT JOIN dots d0 ON d0.rid = urws.rid AND d0.c = 0 LEFT JOIN dots d1 ON d1.rid = urws.rid AND d1.c = 1)\n"
-        "SELECT post_id AS id, max(CASE WHEN NOT isnan(s1) AND (isnan(s0) OR s1 > s0) THEN 1 ELSE 0 END)::INTEGER AS target "
-        "FROM sc GROUP BY post_id"
+        + final
     )
 
 
-SUBMISSION_EXPORT_SQL = submission_export_sql(10.0)
+NB_PREDICTION_SQL = "CASE WHEN NOT isnan(s1) AND (isnan(s0) OR s1 > s0) THEN 1 ELSE 0 END"
+
+SUBMISSION_EXPORT_SQL = naive_bayes_scoring_sql(
+    "unlabeled_posts",
+    ("post_id",),
+    f"SELECT post_id AS id, max({NB_PREDICTION_SQL})::INTEGER AS target FROM sc GROUP BY post_id",
+)
