@@ -145,3 +145,21 @@ PREVIEW_ROWS_SQL = (
 )
 
 CLEAN_POSTS_SQL = clean.CLEAN_POSTS_SQL
+
+
+def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    from postlens.operators import approx
+
+    return approx.approx_vocabulary_size(labeled_posts(spark, folder))
+
+
+def approx_feature_width(spark: SparkSession, folder: str) -> DataFrame:
+    from postlens.operators import approx
+
+    return approx.approx_feature_width(labeled_posts(spark, folder))
+
+
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    from postlens.operators import approx
+
+    return approx.approx_top_words(labeled_posts(spark, folder))
