@@ -40,6 +40,17 @@ def explode_words(df: DataFrame, *keep, words: F.Column | str = "filtered_words"
     return df.select(*keep, F.explode_outer(w).alias("word")).where(F.col("word").isNotNull())
 
 
+def clean_once(cleaned: DataFrame, columns: list[str]) -> DataFrame:
+    """Materialize the named columns of cleaned posts as a reliable checkpoint.
+
+    Jobs that pass over cleaned posts several times (count the width, fit the
+    IDF, build features) read this copy instead of cleaning every text again.
+    The copy lives under the session's checkpoint folder, so a lost executor
+    costs a re-read, not a re-clean, and the lineage stays short.
+    """
+    return cleaned.select(*columns).checkpoint(eager=True)
+
+
 def with_label(posts: DataFrame, target_col: str = "target", label_col: str = "label") -> DataFrame:
     """Append the int label read from the delivered label string (null when not an integer)."""
     return posts.withColumn(label_col, labels.read_label(target_col))

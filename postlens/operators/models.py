@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.hashing import split_side
 from postlens.operators import features
+from postlens.operators.clean import clean_once
 
 RANDOM_FOREST = "Random Forest Classifier"
 NAIVE_BAYES = "Naive Bayesian Classifier"
@@ -89,9 +90,24 @@ class Corpus:
     def release(self) -> None:
         self.rows.unpersist()
 
+    def for_concurrent_fits(self, workers: int) -> "Corpus":
+        """The same rows in fewer partitions, for running ``workers`` fits at once.
+
+        Tree and linear fits run one job per level or iteration, each ending
+        in an aggregate of per-partition statistics; with several fits in
+        flight, fewer partitions per fit shrink that aggregate and keep every
+        core busy.
+        """
+        parallelism = self.rows.sparkSession.sparkContext.defaultParallelism
+        n = max(1, parallelism // max(1, workers))
+        rows = self.rows.coalesce(n).persist(StorageLevel.MEMORY_AND_DISK)
+        rows.count()
+        return Corpus(width=self.width, featurizer=self.featurizer, rows=rows, seed=self.seed)
+
 
 def prepare_corpus(labeled: DataFrame, seed: int = 5, width: int | None = None, id_col: str = "post_id") -> Corpus:
     """Fit width and IDF on all labeled posts and persist ``(id, label, side, features)``."""
+    labeled = clean_once(labeled, [id_col, "label", "filtered_words"])
     w = features.compute_width(labeled) if width is None else int(width)
     featurizer = features.vector_featurizer(labeled, w)
     vectors = features.vectorize(featurizer, labeled, w)
@@ -112,6 +128,7 @@ def prepare_corpus(labeled: DataFrame, seed: int = 5, width: int | None = None,
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    rows.count()
     return Corpus(width=w, featurizer=featurizer, rows=rows, seed=seed)
 
 

@@ -35,7 +35,7 @@ def idf_fit(spark: SparkSession, folder: str, width: int | None = None) -> DataF
 
 
 def tf_idf(spark: SparkSession, folder: str, width: int | None = None) -> DataFrame:
-    lp = labeled_posts(spark, folder)
+    lp = clean.clean_once(labeled_posts(spark, folder), ["post_id", "label", "filtered_words"])
     w = _width(lp, width)
     tf = features.hashing_tf(lp, w, keep=("post_id", "label"))
     return features.tf_idf(tf, features.idf_fit(lp, w)).select("post_id", "label", "bucket", "weight")
@@ -52,10 +52,10 @@ def label_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vector_index(spark: SparkSession, folder: str, max_categories: int = features.MAX_CATEGORIES) -> DataFrame:
-    lp = labeled_posts(spark, folder)
+    lp = clean.clean_once(labeled_posts(spark, folder), ["filtered_words"])
     w = _width(lp, None)
     idf = features.idf_fit(lp, w)
-    weights = features.tf_idf(features.hashing_tf(lp, w), idf)
+    weights = features.tf_idf(features.hashing_tf(lp, w, keep=()), idf)
     n_rows = lp.agg(F.count(F.lit(1)).alias("_n"))
     return features.vector_index(weights, idf, n_rows, max_categories)
 
@@ -67,7 +67,7 @@ def train_test_split(spark: SparkSession, folder: str, seed: int = 5) -> DataFra
 
 def featurize_unlabeled_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Unlabeled posts weighted with a width and IDF fitted on the unlabeled posts alone."""
-    posts = clean.clean_posts(read_table(spark, folder, UNLABELED_POSTS))
+    posts = clean.clean_once(clean.clean_posts(read_table(spark, folder, UNLABELED_POSTS)), ["post_id", "filtered_words"])
     w = features.compute_width(posts)
     tf = features.hashing_tf(posts, w)
     return features.tf_idf(tf, features.idf_fit(posts, w)).select(

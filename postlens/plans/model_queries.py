@@ -36,7 +36,7 @@ def naive_bayes_classify(spark: SparkSession, folder: str, smoothing: float = 10
 
 def naive_bayes_model(spark: SparkSession, folder: str, smoothing: float = 10.0, seed: int = 5) -> DataFrame:
     """Log priors and log likelihoods of every bucket, from long-form training weights."""
-    lp = features.with_split(labeled_posts(spark, folder), seed)
+    lp = clean.clean_once(features.with_split(labeled_posts(spark, folder), seed), ["label", "side", "filtered_words"])
     w = features.compute_width(lp)
     tf = features.hashing_tf(lp, w, keep=("label", "side"))
     weights = features.tf_idf(tf, features.idf_fit(lp, w)).where(F.col("side") == "train")
@@ -152,7 +152,9 @@ def hyperparameter_sweep(spark: SparkSession, folder: str, workers: int = 4) ->
     a few driver threads at a time.
     """
     offered = _choices(spark, folder)
-    c = corpus(spark, folder)
+    full_corpus = corpus(spark, folder)
+    c = full_corpus.for_concurrent_fits(workers)
+    full_corpus.release()
 
     def row(name: str, settings: dict, acc) -> tuple:
         full = {p: None for p in SETTING_TYPES}
@@ -201,7 +203,7 @@ def submission_export(spark: SparkSession, folder: str, out_dir: str | None = No
     header ``id,target``), and returns the submission rows.
     """
     out = out_dir or new_output_dir(spark, "submission_export")
-    lp = labeled_posts(spark, folder)
+    lp = clean.clean_once(labeled_posts(spark, folder), ["label", "filtered_words"])
     w = features.compute_width(lp)
     featurizer = features.vector_featurizer(lp, w)
     train = features.vectorize(featurizer, lp, w).select("features", models.binary_label("label"))

@@ -50,7 +50,7 @@ def distinct_request_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 def featurize_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted request texts weighted with the width and IDF fitted on labeled posts."""
-    lp = labeled_posts(spark, folder)
+    lp = clean.clean_once(labeled_posts(spark, folder), ["filtered_words"])
     w = features.compute_width(lp)
     idf = features.idf_fit(lp, w)
     texts = clean.clean_posts(accepted_requests(spark, folder).select("request_id", "text"))
@@ -80,8 +80,10 @@ def classify_requests(
     settings_df = rq.distinct_settings(accepted, choices)
     # One row per distinct setting: bounded by the product of the offered choices.
     settings = [r.asDict() for r in settings_df.collect()]
-    c = corpus(spark, folder)
-    texts = c.featurize(clean.clean_posts(rq.model_settings(accepted, choices)))
+    full_corpus = corpus(spark, folder)
+    c = full_corpus.for_concurrent_fits(workers)
+    full_corpus.release()
+    texts = full_corpus.featurize(clean.clean_posts(rq.model_settings(accepted, choices)))
     texts = texts.select("request_id", "model", *rq.SETTING_COLUMNS, "features", F.lit(0).alias("label"))
     # Every setting scores its own requests out of this table, so it is kept
     # rather than re-read, re-validated and re-cleaned per setting.

@@ -26,6 +26,7 @@ SCORED_SCHEMA = "request_id bigint, requested_at timestamp, prediction int, verd
 
 def train_and_save(labeled: DataFrame, model_dir: str, smoothing: float = 10.0) -> None:
     """Fit width, IDF and naive Bayes on all cleaned labeled posts and save them to ``model_dir``."""
+    labeled = clean.clean_once(labeled, ["label", "filtered_words"])
     w = features.compute_width(labeled)
     featurizer = features.vector_featurizer(labeled, w)
     train = features.vectorize(featurizer, labeled, w).select("features", models.binary_label("label"))
