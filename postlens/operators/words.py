@@ -85,20 +85,31 @@ def words_by_frequency(labeled: DataFrame) -> DataFrame:
 
 
 def word_frequency_report(labeled: DataFrame, k: int = 50) -> DataFrame:
-    """Top ``k`` words per class with the class's post, token and distinct-word totals."""
-    counts = word_counts_by_class(labeled)
-    totals = labeled.groupBy(F.col("label").alias("target")).agg(
-        F.count(F.lit(1)).alias("class_posts"), F.sum("tokens").cast("bigint").alias("class_tokens")
+    """Top ``k`` words per class with the class's post, token and distinct-word totals.
+
+    One scan and one word-count aggregate feed everything: ``posexplode_outer``
+    keeps posts without words as a row with a null word, so counting first
+    positions gives the posts per class, summing counts gives the tokens and
+    counting words gives the vocabulary. The per-class totals are then tiny
+    aggregates over the same shuffled counts.
+    """
+    exploded = labeled.select(
+        F.col("label").alias("target"), F.posexplode_outer("filtered_words").alias("pos", "word")
     )
-    vocab = counts.groupBy("target").agg(F.count(F.lit(1)).alias("class_words"))
-    top = top_k(counts, ["target"], rank_order(), k)
-    # totals and vocab hold one row per class, so these joins are broadcast.
-    return (
-        top.join(F.broadcast(totals), "target")
-        .join(F.broadcast(vocab), "target")
-        .select(
-            "target", F.col("rank").cast("int"), "word", "n", "class_posts", "class_tokens", "class_words"
-        )
+    counts = exploded.groupBy("target", "word").agg(
+        F.count("word").alias("n"), F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("_starts")
+    )
+    totals = counts.groupBy("target").agg(
+        F.sum("_starts").cast("bigint").alias("class_posts"),
+        F.sum("n").cast("bigint").alias("class_tokens"),
+        F.count("word").alias("class_words"),
+    )
+    # Filtering on the count (not on the word key) keeps the filter above the
+    # aggregate, so both consumers share one shuffle of the counts.
+    top = top_k(counts.where(F.col("n") > 0), ["target"], rank_order(), k)
+    # totals holds one row per class, so this join is broadcast.
+    return top.join(F.broadcast(totals), "target").select(
+        "target", F.col("rank").cast("int"), "word", "n", "class_posts", "class_tokens", "class_words"
     )
 
 
