@@ -18,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.operators import clean, features, models
 from postlens.operators.requests import text_accepted
 
-# How far behind earlier arrivals a request's client time may be and still be scored.
-DEFAULT_LATENESS = "6 hours"
+# How far behind earlier arrivals a request's client time may be and still be
+# scored: six hours. Spark treats a row exactly at the watermark as late, so the
+# delay carries one minute of margin to keep rows exactly six hours behind.
+DEFAULT_LATENESS = "6 hours 1 minute"
 
 SCORED_SCHEMA = "request_id bigint, requested_at timestamp, prediction int, verdict string"
 

@@ -58,3 +58,34 @@ def test_line_ingest_resume_without_loss_or_repeats(spark):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.groupBy("file_name", "line_no").count().where(F.col("count") > 1).count() == 0
+
+
+def test_request_scoring_once_per_id_and_keeps_late_rows(spark):
+    import datetime as dt
+
+    from postlens.plans.text_queries import labeled_posts
+    from postlens.streaming import scoring
+
+    folder = tempfile.mkdtemp(prefix="postlens-scoring-")
+    model_dir = os.path.join(folder, "model")
+    scoring.train_and_save(labeled_posts(spark, sf_dir("0.001")), model_dir)
+    schema = spark.read.parquet(f"{sf_dir('0.001')}/score_requests.parquet").schema
+    t = dt.datetime(2020, 1, 1, 12, 0, 0)
+    # Invented requests: id 1 is submitted twice in separate batches, id 2 arrives
+    # five hours behind earlier arrivals, id 3 has an empty text.
+    settings = ["Naive Bayesian Classifier", "5", "5", "0", "10", "5", "2.0", "false", "true"]
+    batches = [
+        [(1, t, "flood warning downtown"), (4, t + dt.timedelta(hours=1), "party tonight")],
+        [(1, t, "flood warning downtown"), (2, t - dt.timedelta(hours=5), "fire near school"), (3, t, "")],
+    ]
+    src = os.path.join(folder, "score_requests.parquet")
+    out, ckpt = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
+    for rows in batches:
+        df = spark.createDataFrame([(i, ts, txt, *settings) for i, ts, txt in rows], schema)
+        df.write.mode("append").parquet(src)
+        q = scoring.start_request_scoring(spark, stream_table(spark, folder, "score_requests"), model_dir, out, ckpt)
+        q.awaitTermination()
+    got = spark.read.schema(scoring.SCORED_SCHEMA).parquet(out).collect()
+    ids = sorted(r.request_id for r in got)
+    assert ids == [1, 2, 4]
+    assert all(r.verdict in ("This tweet is reporting a disaster.", "This tweet is not reporting a disaster.") for r in got)
