@@ -86,3 +86,43 @@ def labeled_text_overlap(labeled: DataFrame, unlabeled_clean: DataFrame) -> Data
         .groupBy("post_id")
         .agg(F.sum("n").cast("bigint").alias("n_labeled"), F.sum("n1").cast("bigint").alias("n_label_1"))
     )
+
+
+# --- probes: texts to classify that travel with the corpus ---------------------------------
+
+PROBE_ID = "user"
+
+
+def texts_as_posts(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Wrap supplied texts as posts flagged ``is_probe``.
+
+    Each text becomes a post with id ``'user'``, keyword and location the
+    literal string ``'null'`` and the dummy label ``'1'``, which is how a single
+    form text enters the corpus. The flag, not the id, identifies probes later,
+    so a real post with id ``user`` is never taken for one.
+    """
+    return texts.select(
+        F.lit(PROBE_ID).alias("id"),
+        F.lit("null").alias("keyword"),
+        F.lit("null").alias("location"),
+        F.col(text_col).alias("text"),
+        F.lit("1").alias("target"),
+        F.lit(True).alias("is_probe"),
+    )
+
+
+def append_probes(posts: DataFrame, probes: DataFrame) -> DataFrame:
+    """Union of corpus posts (flagged not probes) and probes, matched by column name."""
+    flagged = posts if "is_probe" in posts.columns else posts.withColumn("is_probe", F.lit(False))
+    return flagged.unionByName(probes, allowMissingColumns=True)
+
+
+def split_probes(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The corpus rows and the probe rows, by the ``is_probe`` flag."""
+    flag = F.coalesce(F.col("is_probe"), F.lit(False))
+    return posts.where(~flag), posts.where(flag)
+
+
+def cast_column(df: DataFrame, name: str, type_name: str) -> DataFrame:
+    """Replace a column with its cast; values that do not convert become null instead of failing."""
+    return df.withColumn(name, F.col(name).try_cast(type_name))

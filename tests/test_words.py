@@ -119,3 +119,26 @@ def test_repeated_post_ids(spark):
     got = {r.post_id: (r.n_rows, r.n_versions, r.n_targets) for r in posts.repeated_post_ids(df).collect()}
     assert got == {1: (3, 2, 2), 3: (2, 2, 2)}
     assert posts.distinct_posts(df).count() == 5
+
+
+def test_probes_travel_with_corpus(spark):
+    corpus = spark.createDataFrame([("user", "k", "l", "a real post", "0")], "id string, keyword string, location string, text string, target string")
+    # Invented texts submitted for classification.
+    texts = spark.createDataFrame([("flood downtown",), ("",)], "text string")
+    both = posts.append_probes(corpus, posts.texts_as_posts(texts))
+    rest, probes = posts.split_probes(both)
+    assert rest.count() == 1 and rest.first().id == "user"
+    assert probes.count() == 2 and {r.keyword for r in probes.collect()} == {"null"}
+    cast = posts.cast_column(both, "target", "int")
+    assert sorted(r.target for r in cast.collect()) == [0, 1, 1]
+
+
+def test_bucket_tf_sums_to_tokens(spark, sf001):
+    from postlens.plans import text_queries as tq
+
+    lp = tq.labeled_posts(spark, sf001).withColumn("_row", F.monotonically_increasing_id()).select("_row", "filtered_words", "tokens")
+    lp = lp.persist()
+    tf = features.hashing_tf(lp, 97, keep=("_row",)).groupBy("_row").agg(F.sum("tf").alias("s"))
+    joined = lp.join(tf, "_row", "left").where(F.coalesce(F.col("s"), F.lit(0.0)) != F.col("tokens"))
+    assert joined.count() == 0
+    lp.unpersist()
