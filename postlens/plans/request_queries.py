@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -68,7 +69,7 @@ def classify_requests(
     """Train one model per distinct accepted setting and give every accepted request its verdict.
 
     Requests never enter fitting or accuracy. Each setting's scored requests
-    are appended to ``<out>/verdicts``; ``<out>/settings`` records per setting
+    are written below ``<out>/verdicts``; ``<out>/settings`` records per setting
     its request count, hold-out accuracy and the seconds spent training and
     scoring. Forests that share depth and seed are grown once to the largest
     tree count requested and their first ``k`` trees score as the ``k``-tree
@@ -106,7 +107,7 @@ def classify_requests(
             F.col("prediction").cast("int").alias("prediction"),
             models.verdict("prediction").alias("verdict"),
             F.lit(acc).cast("double").alias("accuracy"),
-        ).write.mode("append").parquet(f"{out}/verdicts")
+        ).write.parquet(f"{out}/verdicts/setting={uuid.uuid4().hex}")
 
     def simple(setting: dict):
         def task():
@@ -173,7 +174,9 @@ def classify_requests(
     verdict_schema = "request_id bigint, model string, prediction int, verdict string, accuracy double"
     if not report:
         return spark.createDataFrame([], verdict_schema)
-    return spark.read.schema(verdict_schema).parquet(f"{out}/verdicts")
+    # Each setting wrote its own folder (concurrent jobs must not share one
+    # output folder); the folder name is dropped again here.
+    return spark.read.parquet(f"{out}/verdicts").select("request_id", "model", "prediction", "verdict", "accuracy")
 
 
 # SQL over the same tables (DuckDB) that states what the queries above return.
