@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.hashing import split_side, word_bucket
 from postlens.operators.clean import explode_words
+from postlens.session import new_output_dir
 
 MAX_WIDTH = 1 << 18
 MAX_CATEGORIES = 31
@@ -177,11 +178,26 @@ def bucket_terms(words: Column | str, width: int) -> Column:
     return F.transform(_col(words), lambda w: word_bucket(w, width).cast("string"))
 
 
+def bucket_counter(spark, width: int, input_col: str = "bucket_terms", output_col: str = "raw_features") -> CountVectorizerModel:
+    """A term counter whose vocabulary is ``'0' ... 'width-1'``, so term ``'i'`` counts into index ``i``.
+
+    The vocabulary is generated by a one-row Spark job and written in the
+    saved-model layout beside the metadata of a one-term counter, then the
+    counter is loaded from there. Handing a Python list of ``width`` terms
+    to ``from_vocabulary`` instead crosses the Python-JVM bridge once per
+    term, which takes seconds at tens of thousands of buckets.
+    """
+    folder = new_output_dir(spark, "bucket_counter")
+    CountVectorizerModel.from_vocabulary(["0"], inputCol=input_col, outputCol=output_col).write().save(f"{folder}/seed")
+    spark.read.text(f"{folder}/seed/metadata").coalesce(1).write.text(f"{folder}/counter/metadata")
+    vocabulary = F.transform(F.sequence(F.lit(0), F.lit(int(width) - 1)), lambda i: i.cast("string"))
+    spark.range(1).select(vocabulary.alias("vocabulary")).write.parquet(f"{folder}/counter/data")
+    return CountVectorizerModel.load(f"{folder}/counter")
+
+
 def vector_featurizer(labeled: DataFrame, width: int, input_col: str = "bucket_terms") -> PipelineModel:
     """Fitted term-count and IDF stages that give ``features`` from ``bucket_terms``."""
-    counter = CountVectorizerModel.from_vocabulary(
-        [str(i) for i in range(width)], inputCol=input_col, outputCol="raw_features"
-    )
+    counter = bucket_counter(labeled.sparkSession, width, input_col)
     counted = counter.transform(labeled.withColumn(input_col, bucket_terms("filtered_words", width)))
     idf = IDF(inputCol="raw_features", outputCol="features").fit(counted)
     return PipelineModel(stages=[counter, idf])

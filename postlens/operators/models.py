@@ -362,7 +362,8 @@ def save_scoring_model(featurizer: PipelineModel, nb, path: str) -> None:
 
 def load_scoring_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, int]:
     pipeline = PipelineModel.load(model_dir)
-    width = len(pipeline.stages[0].vocabulary)
+    # The IDF vector has one entry per bucket; reading it is one call, unlike the vocabulary.
+    width = pipeline.stages[1].idf.size
     return pipeline, width
 
 

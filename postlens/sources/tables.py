@@ -23,8 +23,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text that every query cleans or parses row by row.
+TEXT_TABLES = (LABELED_POSTS, UNLABELED_POSTS, POST_LINES, SCORE_REQUESTS)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in TEXT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """The rows dealt round-robin over every core when the scan has fewer splits than cores.
+
+    Cleaning and parsing run one task per split, and a table written as a
+    single file with one row group is a single split: one core would clean
+    it all. A scan that already has a split per core, as any large input
+    does, is returned as it is and costs no shuffle. Column pruning and
+    pushed filters still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
