@@ -104,9 +104,11 @@ def word_frequency_report(labeled: DataFrame, k: int = 50) -> DataFrame:
         F.sum("n").cast("bigint").alias("class_tokens"),
         F.count("word").alias("class_words"),
     )
-    # Filtering on the count (not on the word key) keeps the filter above the
-    # aggregate, so both consumers share one shuffle of the counts.
-    top = top_k(counts.where(F.col("n") > 0), ["target"], rank_order(), k)
+    # Filtering on the counts (not on the word key) keeps the filter above the
+    # aggregate. It names ``_starts`` too, which is never negative, so column
+    # pruning leaves both consumers the same aggregate and they share one scan,
+    # one cleaning pass and one shuffle of the counts.
+    top = top_k(counts.where((F.col("n") > 0) & (F.col("_starts") >= 0)), ["target"], rank_order(), k)
     # totals holds one row per class, so this join is broadcast.
     return top.join(F.broadcast(totals), "target").select(
         "target", F.col("rank").cast("int"), "word", "n", "class_posts", "class_tokens", "class_words"

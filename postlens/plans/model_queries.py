@@ -131,6 +131,26 @@ def _parallel(tasks, workers: int = 4) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
+def fit_cost(model: str, settings: dict) -> float:
+    """Rough relative cost of one fit, in passes over the training rows.
+
+    A forest makes one pass per tree level, each updating every tree; a
+    linear SVM one pass per optimizer iteration; naive Bayes a single pass.
+    Only the order matters: fits are started longest first, so a few long
+    forests do not run alone at the end while the other threads sit idle.
+    """
+    if model == models.RANDOM_FOREST:
+        return float(settings.get("max_depth", 30)) * (1.0 + float(settings.get("num_trees", 30)) / 10.0)
+    if model == models.LINEAR_SVC:
+        return float(settings.get("max_iter", 5))
+    return 1.0
+
+
+def longest_first(costed: list[tuple[float, object]]) -> list:
+    """The tasks of ``(cost, task)`` pairs, most expensive first."""
+    return [t for _, t in sorted(costed, key=lambda p: -p[0])]
+
+
 def forest_family_accuracy(
     c: models.Corpus, indexers: models.ForestIndexers, max_depth: int, seed: int, tree_counts: list[int]
 ) -> dict[int, float]:
@@ -173,7 +193,8 @@ def hyperparameter_sweep(spark: SparkSession, folder: str, workers: int = 4) ->
         params = MODEL_SETTINGS[name]
         grid = [offered.get(name, {}).get(p, []) for p in params]
         for values in itertools.product(*grid):
-            tasks.append(simple(name, {p: SETTING_TYPES[p](v) for p, v in zip(params, values)}))
+            settings = {p: SETTING_TYPES[p](v) for p, v in zip(params, values)}
+            tasks.append((fit_cost(name, settings), simple(name, settings)))
 
     forest = offered.get(models.RANDOM_FOREST, {})
     counts = [int(v) for v in forest.get("num_trees", [])]
@@ -189,8 +210,8 @@ def hyperparameter_sweep(spark: SparkSession, folder: str, workers: int = 4) ->
                         for k, a in accs.items()
                     ]
 
-                tasks.append(family)
-    rows = [r for part in _parallel(tasks, workers) for r in part]
+                tasks.append((fit_cost(models.RANDOM_FOREST, {"num_trees": max(counts), "max_depth": int(depth)}), family))
+    rows = [r for part in _parallel(longest_first(tasks), workers) for r in part]
     c.release()
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postlens.operators import clean, features, models
 from postlens.operators import requests as rq
 from postlens.plans.feature_queries import _feature_ctes
-from postlens.plans.model_queries import SETTING_TYPES, corpus
+from postlens.plans.model_queries import SETTING_TYPES, corpus, fit_cost, longest_first
 from postlens.plans.text_queries import labeled_posts
 from postlens.session import new_output_dir
 from postlens.sources.tables import PARAM_CHOICES, SCORE_REQUESTS, read_table
@@ -146,16 +146,18 @@ def classify_requests(
 
         return task
 
-    tasks = [simple(s) for s in settings if s["model"] != models.RANDOM_FOREST]
+    tasks = [(fit_cost(s["model"], _typed(own(s))), simple(s)) for s in settings if s["model"] != models.RANDOM_FOREST]
     forests = [s for s in settings if s["model"] == models.RANDOM_FOREST]
     if forests:
         indexers = models.fit_forest_indexers(c)
         families: dict[tuple[str, str], list[dict]] = {}
         for s in forests:
             families.setdefault((s["max_depth"], s["seed"]), []).append(s)
-        tasks += [forest_family(d, sd, ms, indexers) for (d, sd), ms in families.items()]
+        for (d, sd), ms in families.items():
+            cost = fit_cost(models.RANDOM_FOREST, {"num_trees": max(int(m["num_trees"]) for m in ms), "max_depth": int(d)})
+            tasks.append((cost, forest_family(d, sd, ms, indexers)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        for part in pool.map(lambda t: t(), tasks):
+        for part in pool.map(lambda t: t(), longest_first(tasks)):
             report.extend(part)
     c.release()
     texts.unpersist()
