@@ -48,6 +48,10 @@ FOREST_DEFAULTS = {"num_trees": 30, "max_depth": 30, "seed": 5}
 BAYES_DEFAULTS = {"smoothing": 10.0}
 SVC_DEFAULTS = {"max_iter": 5, "reg_param": 2.0, "standardization": False, "fit_intercept": True}
 
+# Rows of featurized posts per partition below which concurrent fits may merge
+# partitions; a short post's sparse vector is a few hundred bytes.
+FIT_PARTITION_ROWS = 200_000
+
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label_d"}}
 
 
@@ -74,6 +78,7 @@ class Corpus:
     featurizer: PipelineModel
     rows: DataFrame
     seed: int
+    n_rows: int
 
     @property
     def train(self) -> DataFrame:
@@ -91,18 +96,23 @@ class Corpus:
         self.rows.unpersist()
 
     def for_concurrent_fits(self, workers: int) -> "Corpus":
-        """The same rows in fewer partitions, for running ``workers`` fits at once.
+        """A persisted copy of the rows for running ``workers`` fits at once.
 
         Tree and linear fits run one job per level or iteration, each ending
         in an aggregate of per-partition statistics; with several fits in
         flight, fewer partitions per fit shrink that aggregate and keep every
-        core busy.
+        core busy. Partitions are merged only down to ``FIT_PARTITION_ROWS``
+        rows each, so a large corpus keeps its partitioning and its fits
+        simply share the cluster. The caller may release the original.
         """
         parallelism = self.rows.sparkSession.sparkContext.defaultParallelism
-        n = max(1, parallelism // max(1, workers))
-        rows = self.rows.coalesce(n).persist(StorageLevel.MEMORY_AND_DISK)
+        wanted = max(1, parallelism // max(1, workers), -(-self.n_rows // FIT_PARTITION_ROWS))
+        rows = self.rows.select("*")
+        if wanted < self.rows.rdd.getNumPartitions():
+            rows = rows.coalesce(wanted)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         rows.count()
-        return Corpus(width=self.width, featurizer=self.featurizer, rows=rows, seed=self.seed)
+        return Corpus(width=self.width, featurizer=self.featurizer, rows=rows, seed=self.seed, n_rows=self.n_rows)
 
 
 def prepare_corpus(labeled: DataFrame, seed: int = 5, width: int | None = None, id_col: str = "post_id") -> Corpus:
@@ -128,8 +138,8 @@ def prepare_corpus(labeled: DataFrame, seed: int = 5, width: int | None = None,
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    rows.count()
-    return Corpus(width=w, featurizer=featurizer, rows=rows, seed=seed)
+    n_rows = rows.count()
+    return Corpus(width=w, featurizer=featurizer, rows=rows, seed=seed, n_rows=n_rows)
 
 
 # --- naive Bayes ---------------------------------------------------------------------------
