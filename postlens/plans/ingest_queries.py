@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,26 @@ def typed_post_ingest(spark: SparkSession, folder: str, out_dir: str | None = No
     reason, to ``<out>/rejected``; the returned table holds both outcomes.
     """
     out = out_dir or new_output_dir(spark, "typed_post_ingest")
-    outcomes = ln.typed_ingest(_lines(spark, folder))
+    # Lines are parsed once: both tables are written from the persisted outcomes
+    # and the result is read back from them. Blocks lost with an executor are
+    # parsed again from their lines.
+    outcomes = ln.typed_ingest(_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     parsed, rejected = ln.split_outcomes(outcomes)
     parsed.write.parquet(f"{out}/posts")
     rejected.write.parquet(f"{out}/rejected")
-    return outcomes.select("file_name", "line_no", "ok", "id", "keyword", "location", "text", "target")
+    outcomes.unpersist()
+    posts = spark.read.parquet(f"{out}/posts").select(
+        "file_name", "line_no", F.lit(True).alias("ok"), "id", "keyword", "location", "text", "target"
+    )
+    refused = spark.read.parquet(f"{out}/rejected").select(
+        "file_name",
+        "line_no",
+        F.lit(False).alias("ok"),
+        F.lit(None).cast("int").alias("id"),
+        *[F.lit(None).cast("string").alias(c) for c in ("keyword", "location", "text")],
+        F.lit(None).cast("boolean").alias("target"),
+    )
+    return posts.unionByName(refused)
 
 
 def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
