@@ -97,9 +97,28 @@ def test_cleaning_plan_has_no_shuffle_or_python(spark, sf001):
     from postlens.plans import text_queries as tq
 
     plan = tq.remove_stop_words(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
     assert "Python" not in plan
     assert "BatchEvalPython" not in plan
+    # Cleaning adds no shuffle; the one exchange allowed is the round-robin
+    # spread of a table stored as fewer splits than there are cores.
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) <= 1
+    assert all("RoundRobinPartitioning" in line for line in exchanges)
+
+
+def test_spread_only_widens_narrow_scans(spark, tmp_path):
+    from postlens.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide_path, narrow_path = str(tmp_path / "wide"), str(tmp_path / "narrow")
+    spark.range(cores * 50).repartition(cores * 2).write.parquet(wide_path)
+    spark.range(cores * 50).coalesce(1).write.parquet(narrow_path)
+    wide = spark.read.parquet(wide_path)
+    assert wide.rdd.getNumPartitions() >= cores
+    assert spread(wide) is wide
+    narrow = spread(spark.read.parquet(narrow_path))
+    assert narrow.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in narrow.collect()) == list(range(cores * 50))
 
 
 def test_explode_does_not_clean_twice(spark, sf001):
