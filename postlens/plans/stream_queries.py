@@ -32,7 +32,7 @@ def streaming_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = new_output_dir(spark, "streaming_word_counts")
     _run(counts.start_word_counts(stream_table(spark, folder, LABELED_POSTS), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out").select("target", "word", "n")
+    return counts.read_word_counts(spark, f"{base}/out")
 
 
 def streaming_top_words(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 Each job is a Structured Streaming aggregation whose state lives in the
 query's checkpoint folder, so a stopped query resumes from its saved state and
 offsets without counting a row twice. Results are written per micro-batch with
-``foreachBatch``: the complete aggregate of the batch overwrites the result
-table, which makes a retried batch idempotent.
+``foreachBatch``, always with overwrite, so a retried batch replaces its own
+output. Class counts and top words rewrite their small result whole; word
+counts run in update mode and write only the words a batch changed, so a
+trigger's output grows with the batch, not with the vocabulary.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ def _overwrite(path: str):
     return write
 
 
-def _start(agg: DataFrame, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(sink)
+def _start(
+    agg: DataFrame, sink, checkpoint: str, available_now: bool, name: str, mode: str = "complete"
+) -> StreamingQuery:
+    writer = agg.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -56,8 +60,20 @@ def word_count_aggregate(posts: DataFrame) -> DataFrame:
 
 
 def start_word_counts(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Stream ``(target, word, n)`` into ``out``."""
-    return _start(word_count_aggregate(posts), _overwrite(out), checkpoint, available_now, "word_counts")
+    """Stream changed ``(target, word, n)`` totals into ``out/batch=<id>``; read them with ``read_word_counts``."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    return _start(word_count_aggregate(posts), sink, checkpoint, available_now, "word_counts", mode="update")
+
+
+def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Current ``(target, word, n)``: each word's latest total, which is its largest since counts only grow."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "target int, word string, n bigint")
+    changes = spark.read.parquet(out)
+    return changes.groupBy("target", "word").agg(F.max("n").alias("n"))
 
 
 def start_top_words(

@@ -31,9 +31,13 @@ def test_word_counts_resume_without_double_counting(spark):
         chunk.write.mode("append").parquet(src)
         q = counts.start_word_counts(stream_table(spark, folder, "labeled_posts"), out, ckpt)
         q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("target", "word", "n").collect())
+    got = sorted(tuple(r) for r in counts.read_word_counts(spark, out).collect())
     want = sorted(tuple(r) for r in words.word_counts_by_class(clean.clean_posts(clean.labeled_only(df))).collect())
     assert got == want
+    # Later batches wrote only the words they changed, not the whole vocabulary.
+    per_batch = spark.read.parquet(out).groupBy("batch").count().collect()
+    assert len(per_batch) == 3
+    assert all(r["count"] < len(want) for r in per_batch)
 
 
 def test_class_counts_stream_reports_both_classes(spark):
