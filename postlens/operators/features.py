@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.hashing import split_side, word_bucket
 from postlens.operators.clean import explode_words
-from postlens.session import new_output_dir
+from postlens.session import new_output_dir, remove_own_folder
 
 MAX_WIDTH = 1 << 18
 MAX_CATEGORIES = 31
@@ -192,7 +192,10 @@ def bucket_counter(spark, width: int, input_col: str = "bucket_terms", output_co
     spark.read.text(f"{folder}/seed/metadata").coalesce(1).write.text(f"{folder}/counter/metadata")
     vocabulary = F.transform(F.sequence(F.lit(0), F.lit(int(width) - 1)), lambda i: i.cast("string"))
     spark.range(1).select(vocabulary.alias("vocabulary")).write.parquet(f"{folder}/counter/data")
-    return CountVectorizerModel.load(f"{folder}/counter")
+    counter = CountVectorizerModel.load(f"{folder}/counter")
+    # The loaded counter holds its vocabulary; the folder was made above, in this call.
+    remove_own_folder(spark, folder)
+    return counter
 
 
 def vector_featurizer(labeled: DataFrame, width: int, input_col: str = "bucket_terms") -> PipelineModel:
