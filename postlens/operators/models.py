@@ -95,6 +95,18 @@ class Corpus:
     def release(self) -> None:
         self.rows.unpersist()
 
+    def fit_slots(self) -> int:
+        """How many fits may run at once.
+
+        Each fit keeps partitions of at most ``FIT_PARTITION_ROWS`` rows and
+        together the fits fill the cores: a small corpus trains one fit per
+        core on one partition each, a large one trains one fit at a time on
+        all of its partitions.
+        """
+        parallelism = self.rows.sparkSession.sparkContext.defaultParallelism
+        per_fit = max(1, -(-self.n_rows // FIT_PARTITION_ROWS))
+        return max(1, parallelism // per_fit)
+
     def for_concurrent_fits(self, workers: int) -> "Corpus":
         """A persisted copy of the rows for running ``workers`` fits at once.
 

@@ -163,16 +163,18 @@ def forest_family_accuracy(
     return {k: float(row[f"a{k}"]) for k in tree_counts}
 
 
-def hyperparameter_sweep(spark: SparkSession, folder: str, workers: int = 4) -> DataFrame:
+def hyperparameter_sweep(spark: SparkSession, folder: str, workers: int | None = None) -> DataFrame:
     """Hold-out accuracy of every combination of offered settings, each model on one shared split.
 
     Forests with the same depth and seed are grown once, to the largest
     offered tree count, and the first ``k`` trees score as the ``k``-tree
     forest; naive Bayes and SVM settings are fitted one by one. Fits run from
-    a few driver threads at a time.
+    a few driver threads at a time, as many as ``Corpus.fit_slots`` allows
+    unless ``workers`` is given.
     """
     offered = _choices(spark, folder)
     full_corpus = corpus(spark, folder)
+    workers = workers or full_corpus.fit_slots()
     c = full_corpus.for_concurrent_fits(workers)
     full_corpus.release()
 

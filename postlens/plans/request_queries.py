@@ -64,7 +64,7 @@ def _typed(setting: dict) -> dict:
 
 
 def classify_requests(
-    spark: SparkSession, folder: str, out_dir: str | None = None, workers: int = 4
+    spark: SparkSession, folder: str, out_dir: str | None = None, workers: int | None = None
 ) -> DataFrame:
     """Train one model per distinct accepted setting and give every accepted request its verdict.
 
@@ -82,6 +82,7 @@ def classify_requests(
     # One row per distinct setting: bounded by the product of the offered choices.
     settings = [r.asDict() for r in settings_df.collect()]
     full_corpus = corpus(spark, folder)
+    workers = workers or full_corpus.fit_slots()
     c = full_corpus.for_concurrent_fits(workers)
     full_corpus.release()
     texts = full_corpus.featurize(clean.clean_posts(rq.model_settings(accepted, choices)))
