@@ -9,6 +9,7 @@ from postlens.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from postlens.llm.language_id import identify
 from postlens.llm.language_id import train as train_languages
 from postlens.llm.mixing import mix
+from postlens.llm.ngram_join import join_similar
 from postlens.llm.window_dedup import remove_repeated_windows
 
 
@@ -44,3 +45,8 @@ def documents_encoded(spark: SparkSession, folder: str, ranks_path: str | None =
 def sources_mixed(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mix(_table(spark, folder, "documents"))
+
+
+def similar_documents_joined(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word runs."""
+    return join_similar(_table(spark, folder, "documents"), words=4, similarity=85)

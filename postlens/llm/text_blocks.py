@@ -37,7 +37,7 @@ class Block:
     data: np.ndarray
 
 
-def compress(data, level: int = 3) -> bytes:
+def compress(data, level: int = 5) -> bytes:
     return pa.Codec("zstd", compression_level=level).compress(data, asbytes=True)
 
 
@@ -76,8 +76,8 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
         ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
         data = memoryview(texts.buffers()[2] or b"")
         first = 0
-        while first < len(ids):
-            stop = max(first + 1, int(np.searchsorted(ends, ends[first] + block_bytes, side="right")) - 1)
+        while first < len(ids):  # at most 65,535 documents, so that their numbers take 16 bits
+            stop = min(first + 0xFFFF, max(first + 1, int(np.searchsorted(ends, ends[first] + block_bytes, side="right")) - 1))
             own = ends[first : stop + 1]
             yield pa.RecordBatch.from_pydict(
                 {
