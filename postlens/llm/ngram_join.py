@@ -36,7 +36,10 @@ STRANGERS = 1000
 #: Deals of n-grams to segments that are tried for a set that leaves too many segments empty.
 DEALS = 16
 
-PROFILE = "doc_id long, n_shingles long, n_shared int, set_hash long, shingles binary, signatures array<long>"
+#: Bits of a set's sketch, each the parity of the number of its n-grams with that hash.
+SKETCH_BITS = 512
+
+PROFILE = "doc_id long, n_shingles long, n_shared int, set_hash long, shingles binary, sketch array<long>, signatures array<long>"
 
 
 @lru_cache(maxsize=4096)
@@ -131,17 +134,20 @@ def _profiles(docs: DataFrame, folder: str, words: int, similarity: int) -> Data
             shared = (tb.read_reply(row) | (times > 1))[which] if len(known) else np.zeros(0, bool)
             sizes, n_shared = np.diff(bounds), np.diff(np.concatenate([[0], np.cumsum(shared)])[bounds])
             near = (sizes > 0) & (100 * n_shared >= similarity * sizes)
-            sets, signs, marks = [], [], []
+            sets, signs, marks, sketches = [], [], [], []
             for d in range(len(sizes)):
                 if not near[d]:
                     sets.append(None)
                     signs.append(None)
                     marks.append(None)
+                    sketches.append(None)
                     continue
                 own = slice(bounds[d], bounds[d + 1])
                 every, mine = hashes[own], hashes[own][shared[own]]
                 sets.append(tb.pack_sorted(mine))
                 signs.append(signatures(mine, int(sizes[d]), similarity).view(np.int64))
+                odd = np.bincount((mine % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
                 marks.append(int(scramble(every * np.uint64(WORD_BASE)).sum().view(np.int64)))
             yield pa.RecordBatch.from_pydict(
                 {
@@ -150,6 +156,7 @@ def _profiles(docs: DataFrame, folder: str, words: int, similarity: int) -> Data
                     "n_shared": pa.array(n_shared, pa.int32()),
                     "set_hash": pa.array(marks, pa.int64()),
                     "shingles": pa.array(sets, pa.binary()),
+                    "sketch": pa.array(sketches, pa.list_(pa.int64())),
                     "signatures": pa.array(signs, pa.list_(pa.int64())),
                 }
             )
@@ -183,6 +190,14 @@ def _may_be_similar(similarity: int) -> F.Column:
     return (100 + similarity) * F.least("shared_a", "shared_b") >= similarity * (F.col("size_a") + F.col("size_b"))
 
 
+def _sketches_agree(similarity: int) -> F.Column:
+    """Whether the sketches differ in no more bits than the shared n-grams of similar sets can."""
+    bits = [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)]
+    sizes = F.col("size_a") + F.col("size_b")
+    unshared = sizes - F.col("shared_a") - F.col("shared_b")
+    return (100 + similarity) * (sum(bits[1:], bits[0]) + unshared) <= (100 - similarity) * sizes
+
+
 def join_similar(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Groups of texts linked by similar sets of n-grams: doc_id, n_shingles, component_id.
 
@@ -216,12 +231,12 @@ def join_similar(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARI
     grouped = written(signed.join(grouped, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")), "ngram_join")
     by_group = grouped.groupBy("signature", "group").agg(F.count("*").alias("n"))
     largest = by_group.groupBy("signature").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
-    open_ = grouped.join(largest.where("groups > 1"), "signature")
-    columns = ["signature", "group", "doc_id", "size", "shared"]
+    open_ = grouped.join(largest.where("groups > 1"), "signature").join(sets.select("doc_id", "sketch"), "doc_id")
+    columns = ["signature", "group", "doc_id", "size", "shared", "sketch"]
     rest = open_.where("group <> largest").select([F.col(c).alias(f"{c}_a") for c in columns])
     others = open_.select([F.col(c).alias(f"{c}_b") for c in columns] + ["largest"])
     once = (F.col("group_b") == F.col("largest")) | (F.col("doc_id_a") < F.col("doc_id_b"))
-    pairs = rest.join(others, F.col("signature_a") == F.col("signature_b")).where((F.col("group_a") != F.col("group_b")) & once & _may_be_similar(similarity))
+    pairs = rest.join(others, F.col("signature_a") == F.col("signature_b")).where((F.col("group_a") != F.col("group_b")) & once & _may_be_similar(similarity) & _sketches_agree(similarity))
     more = _similar(pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), sets, similarity)
 
     found = components(links.union(more)).select(F.col("node").alias("first"), "component")
