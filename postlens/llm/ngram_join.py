@@ -161,7 +161,8 @@ def _profiles(docs: DataFrame, folder: str, words: int, similarity: int) -> Data
                 }
             )
 
-    return written(tb.mark_shared(blocks, keys_of, tb.count_parts(blocks)).mapInArrow(profile, PROFILE), "ngram_join")
+    shared = tb.find_shared(blocks, keys_of, tb.count_parts(blocks))
+    return written(blocks.join(shared, "block", "left").mapInArrow(profile, PROFILE), "ngram_join")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:

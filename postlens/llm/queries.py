@@ -10,6 +10,7 @@ from postlens.llm.language_id import identify
 from postlens.llm.language_id import train as train_languages
 from postlens.llm.mixing import mix
 from postlens.llm.ngram_join import join_similar
+from postlens.llm.suffix_dedup import remove_repeated_strings
 from postlens.llm.window_dedup import remove_repeated_windows
 
 
@@ -50,3 +51,10 @@ def sources_mixed(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents_joined(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word runs."""
     return join_similar(_table(spark, folder, "documents"), words=4, similarity=85)
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    out = remove_repeated_strings(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -123,36 +123,36 @@ def count_parts(blocks: DataFrame) -> int:
     return max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PART_BYTES))
 
 
-def _owners(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+def owners(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The partition that owns each key and the key's 32 leading bits within it, both ascending with the key."""
     scaled = (keys >> np.uint64(24)) * np.uint64(parts)
     return (scaled >> np.uint64(40)).astype(np.int32), ((scaled >> np.uint64(8)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
-def _runs(owner: np.ndarray) -> Iterator[tuple[int, int]]:
+def runs(owner: np.ndarray) -> Iterator[tuple[int, int]]:
     cuts = np.flatnonzero(np.diff(owner)) + 1
     return zip([0, *cuts.tolist()], [*cuts.tolist(), len(owner)], strict=True) if len(owner) else iter(())
 
 
-def _reply(blocks: DataFrame, sent: DataFrame, answer: Callable) -> DataFrame:
+def replies_to(sent: DataFrame, answer: Callable) -> DataFrame:
+    """What ``answer`` makes of each part of ``sent``, brought together by block: block, replies."""
     replies = sent.groupBy("part").applyInArrow(answer, "part int, block long, n int, hits binary")
-    by_block = replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "hits"))).alias("replies"))
-    return blocks.join(by_block, "block", "left")
+    return replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "hits"))).alias("replies"))
 
 
-def read_reply(row: dict) -> np.ndarray:
+def read_reply(row: dict, name: str = "replies") -> np.ndarray:
     """One truth value for each key that the block of ``row`` has sent, in the order sent."""
-    parts = [np.unpackbits(np.frombuffer(r["hits"], np.uint8), count=r["n"]).astype(bool) for r in row["replies"] or ()]
+    parts = [np.unpackbits(np.frombuffer(r["hits"], np.uint8), count=r["n"]).astype(bool) for r in row[name] or ()]
     return np.concatenate(parts) if parts else np.zeros(0, bool)
 
 
-def _replies(table: pa.Table, hits: list[np.ndarray]) -> pa.Table:
+def pack_replies(table: pa.Table, hits: list[np.ndarray]) -> pa.Table:
     packed = pa.array([np.packbits(h).tobytes() for h in hits], pa.binary())
     return pa.table({"part": table["part"], "block": table["block"], "n": table["n"], "hits": packed})
 
 
-def mark_shared(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], parts: int) -> DataFrame:
-    """``blocks`` with a reply for each key: whether another block has it too.
+def find_shared(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], parts: int) -> DataFrame:
+    """A reply for each key of a block, whether another block has it too: block, replies.
 
     ``keys_of`` returns a block's distinct keys, ascending. Only 32 bits of a key
     within its partition are compared, so a few keys are marked that no other block
@@ -162,8 +162,8 @@ def mark_shared(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], parts
     def send(batches):
         for row in rows_of(batches):
             keys = keys_of(read_block(row))
-            owner, short = _owners(keys, parts)
-            cuts = list(_runs(owner))
+            owner, short = owners(keys, parts)
+            cuts = list(runs(owner))
             yield pa.RecordBatch.from_pydict(
                 {
                     "part": pa.array([int(owner[a]) for a, _ in cuts], pa.int32()),
@@ -182,13 +182,13 @@ def mark_shared(blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], parts
         for k in own:
             at = np.searchsorted(shared, k)
             hits.append(shared[np.minimum(at, len(shared) - 1)] == k if len(shared) else np.zeros(len(k), bool))
-        return _replies(table, hits)
+        return pack_replies(table, hits)
 
-    return _reply(blocks, blocks.mapInArrow(send, "part int, block long, n int, keys binary"), answer)
+    return replies_to(blocks.mapInArrow(send, "part int, block long, n int, keys binary"), answer)
 
 
-def mark_seen_before(blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndarray, np.ndarray]], parts: int) -> DataFrame:
-    """``blocks`` with a reply for each key: whether another block has it in a document with a smaller id.
+def find_seen_before(blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndarray, np.ndarray]], parts: int) -> DataFrame:
+    """A reply for each key of a block, whether another block has it in a document with a smaller id: block, replies.
 
     ``keys_of`` returns a block's distinct keys, ascending, and for each the smallest
     id of the block's documents that have it. All 64 bits of the keys are compared.
@@ -197,8 +197,8 @@ def mark_seen_before(blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndar
     def send(batches):
         for row in rows_of(batches):
             keys, ids = keys_of(read_block(row))
-            owner, _ = _owners(keys, parts)
-            cuts = list(_runs(owner))
+            owner, _ = owners(keys, parts)
+            cuts = list(runs(owner))
             yield pa.RecordBatch.from_pydict(
                 {
                     "part": pa.array([int(owner[a]) for a, _ in cuts], pa.int32()),
@@ -219,9 +219,9 @@ def mark_seen_before(blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndar
         least = np.minimum.reduceat(ids[order], starts)
         seen = np.empty(len(ids), bool)
         seen[order] = np.repeat(least, np.diff(np.r_[starts, len(ids)])) < ids[order]
-        return _replies(table, np.split(seen, np.cumsum(n)[:-1]))
+        return pack_replies(table, np.split(seen, np.cumsum(n)[:-1]))
 
-    return _reply(blocks, blocks.mapInArrow(send, "part int, block long, n int, keys binary, ids binary"), answer)
+    return replies_to(blocks.mapInArrow(send, "part int, block long, n int, keys binary, ids binary"), answer)
 
 
 def spans_of(marked: np.ndarray, ends: np.ndarray) -> list[list[tuple[int, int]]]:

@@ -91,5 +91,5 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 }
             )
 
-    marked = tb.mark_seen_before(blocks, keys_of, tb.count_parts(blocks))
-    return settled(marked.mapInArrow(remove, SCHEMA), "window_dedup", folder)
+    seen = tb.find_seen_before(blocks, keys_of, tb.count_parts(blocks))
+    return settled(blocks.join(seen, "block", "left").mapInArrow(remove, SCHEMA), "window_dedup", folder)
