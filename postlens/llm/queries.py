@@ -11,6 +11,8 @@ from postlens.llm.language_id import train as train_languages
 from postlens.llm.mixing import mix
 from postlens.llm.ngram_join import join_similar
 from postlens.llm.suffix_dedup import remove_repeated_strings
+from postlens.llm.toxicity import score_toxicity
+from postlens.llm.toxicity import train as train_toxicity
 from postlens.llm.window_dedup import remove_repeated_windows
 
 
@@ -58,3 +60,11 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     out = remove_repeated_strings(_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
     return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labelled documents that are not held out."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    out = score_toxicity(docs, train_toxicity(docs.select("doc_id", "text").where(~_held_out()).join(labels, "doc_id")))
+    return out.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
