@@ -13,6 +13,7 @@ from postlens.llm.ngram_join import join_similar
 from postlens.llm.suffix_dedup import remove_repeated_strings
 from postlens.llm.toxicity import score_toxicity
 from postlens.llm.toxicity import train as train_toxicity
+from postlens.llm.vector_dedup import link_vectors
 from postlens.llm.window_dedup import remove_repeated_windows
 
 
@@ -68,3 +69,8 @@ def toxicity_scored(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
     out = score_toxicity(docs, train_toxicity(docs.select("doc_id", "text").where(~_held_out()).join(labels, "doc_id")))
     return out.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_vectors_linked(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return link_vectors(_table(spark, folder, "embeddings"))
