@@ -14,6 +14,7 @@ from postlens.llm.suffix_dedup import remove_repeated_strings
 from postlens.llm.toxicity import score_toxicity
 from postlens.llm.toxicity import train as train_toxicity
 from postlens.llm.vector_dedup import link_vectors
+from postlens.llm.vector_search import nearest_vectors
 from postlens.llm.window_dedup import remove_repeated_windows
 
 
@@ -74,3 +75,9 @@ def toxicity_scored(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors_linked(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.95 or more."""
     return link_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products with all others for each fiftieth embedding."""
+    embeddings = _table(spark, folder, "embeddings")
+    return nearest_vectors(embeddings, embeddings.where("vec_id % 50 = 0"))
