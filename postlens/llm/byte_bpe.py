@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -107,25 +108,27 @@ class Encoding:
         self.last: list[int] = []
         self.append(data)
 
-    def _last(self, end: int) -> int:
-        data, last, rank = self.data, self.last, self.vocabulary.ranks.get
+    def _grow(self, stop: int) -> None:
+        """Find the last tokens of the prefixes up to ``stop`` bytes. Short tokens are the most frequent."""
+        data, last, rank, longest = self.data, self.last, self.vocabulary.ranks.get, self.vocabulary.longest
         known, fits = self.vocabulary.known.get, self.vocabulary.fits
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = rank(data[start:end])
-            if token is not None:
-                if not start:
-                    return token
-                before = last[start - 1]
-                fit = known(before << 32 | token)
-                if fit or fit is None and fits(before, token):
-                    return token
-        raise ValueError("the vocabulary lacks a single byte")
+        for end in range(len(last) + 1, stop + 1):
+            for start in range(end - 1, max(-1, end - 1 - longest), -1):
+                token = rank(data[start:end])
+                if token is not None:
+                    if not start:
+                        break
+                    before = last[start - 1]
+                    fit = known(before << 32 | token)
+                    if fit or fit is None and fits(before, token):
+                        break
+            else:
+                raise ValueError("the vocabulary lacks a single byte")
+            last.append(token)
 
     def append(self, more: bytes) -> None:
-        first = len(self.data)
         self.data += more
-        for end in range(first + 1, len(self.data) + 1):
-            self.last.append(self._last(end))
+        self._grow(len(self.data))
 
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Put ``new`` in the place of ``data[start:stop]``."""
@@ -137,7 +140,7 @@ class Encoding:
             if same == self.vocabulary.longest:  # all that later entries depend on is as before
                 self.last += behind[end - 1 - grown :]
                 return
-            self.last.append(self._last(end))
+            self._grow(end)
             same = same + 1 if end > grown and self.last[-1] == behind[end - 1 - grown] else 0
 
     def tokens(self) -> list[int]:
@@ -158,7 +161,8 @@ class _Pieces(dict):
     def __missing__(self, text: str) -> bytes:
         pieces = self.cut(text)
         if len(pieces) == 1:
-            ids = np.array(Encoding(self.vocabulary, text.encode()).tokens(), "<u4").tobytes()
+            tokens = Encoding(self.vocabulary, text.encode()).tokens()
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
         else:
             ids = b"".join(map(self.__getitem__, pieces))
         if len(self) < REMEMBERED and len(text) <= REMEMBERED_LENGTH:

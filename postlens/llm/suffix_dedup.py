@@ -24,6 +24,9 @@ from postlens.session import new_output_dir
 #: Bytes of a string that is removed if it repeats.
 LENGTH = 50
 
+#: Shards for each partition of other exchanges, as suffix arrays take many times the size of their text.
+SHARDS = 4
+
 SCHEMA = "doc_id long, n_bytes long, spans array<struct<start:int,stop:int>>, kept binary"
 
 _CHUNK = 1 << 16
@@ -31,14 +34,19 @@ _PLACE = np.uint64((1 << 20) - 1)
 
 
 def _anchors(block: tb.Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor its hash, the first string that has it, and how many following ones have it too."""
+    """For each anchor its hash, the first string that has it, and how many strings from there on have it."""
     gram = max(1, length * 2 // 5)
     width = length - gram + 1
     last = len(block.data) - length
-    where, hashes = [], []
+    whole = np.ones(max(0, last + 1), bool)
+    for end in block.ends[1:-1].tolist():  # strings that would run on into the next document
+        whole[max(0, end - length + 1) : end] = False
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for lo in range(0, last + 1, _CHUNK):
-        hi = min(last + 1, lo + _CHUNK)
-        data = byte_values(block.data[lo : hi + length - 1])
+        inside = np.flatnonzero(whole[lo : lo + _CHUNK])
+        if not len(inside):
+            continue
+        data = byte_values(block.data[lo : lo + _CHUNK + length - 1])
         starts = np.arange(len(data) - gram + 1)
         own = range_hashes(data, starts, starts + gram, BYTE_BASE)
         # The place in the low bits comes along and breaks ties by position.
@@ -46,17 +54,10 @@ def _anchors(block: tb.Block, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         while reach < width:
             step = min(reach, width - reach)
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
-        place = (least & _PLACE).astype(np.int64)
-        where.append(place + lo)
-        hashes.append(own[place])
-    if not where:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    where, hashes = np.concatenate(where), np.concatenate(hashes)
-    owner = np.repeat(np.arange(len(block.ids)), np.diff(block.ends))
-    inside = np.flatnonzero(owner[: last + 1] == owner[length - 1 :])
-    place = where[inside]
-    new = np.flatnonzero(np.concatenate([[len(place) > 0], (place[1:] != place[:-1]) | (np.diff(inside) > 1)])[: len(place)])
-    return hashes[inside[new]], inside[new], np.diff(np.append(new, len(place)))
+        place = (least[inside] & _PLACE).astype(np.int64)
+        new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (np.diff(inside) > 1)]))
+        found.append((own[place[new]], inside[new] + lo, np.diff(np.append(new, len(place)))))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _sent(block: tb.Block, shared: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +137,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spark = docs.sparkSession
     folder = new_output_dir(spark, "suffix_dedup")
     blocks = tb.write_blocks(docs, folder)
-    parts = tb.count_parts(blocks)
+    parts = SHARDS * tb.count_parts(blocks)
     shared = tb.find_shared(blocks, lambda block: np.unique(_anchors(block, length)[0]), parts)
     shared = written(shared, "suffix_dedup").withColumnRenamed("replies", "shared")
 
