@@ -56,7 +56,8 @@ def _anchors(block: tb.Block, length: int) -> tuple[np.ndarray, np.ndarray, np.n
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
         place = (least[inside] & _PLACE).astype(np.int64)
         new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (np.diff(inside) > 1)]))
-        found.append((own[place[new]], inside[new] + lo, np.diff(np.append(new, len(place)))))
+        # The smallest hashes are all low; scrambled again they deal the anchors out evenly.
+        found.append((scramble(~own[place[new]]), inside[new] + lo, np.diff(np.append(new, len(place)))))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
