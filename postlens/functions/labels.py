@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer label with optional surrounding ASCII white space (Java regex).
-INTEGER_LABEL_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_LABEL_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 DUCKDB_INTEGER_LABEL_PATTERN = r"^[\t\n\v\f\r ]*[+-]?[0-9]+[\t\n\v\f\r ]*$"
 
 CLASSES = (0, 1)

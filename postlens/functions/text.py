@@ -97,7 +97,7 @@ def tokenize_whitespace(new_text: Column | str) -> Column:
     two spaces give ``[]`` and the empty text gives ``['']``.
     """
     low = F.lower(F.coalesce(_col(new_text), F.lit("")))
-    trimmed = F.regexp_replace(low, r"\s+$", "")
+    trimmed = F.regexp_replace(low, r"\s+\z", "")
     return (
         F.when(low == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

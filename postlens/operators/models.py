@@ -27,6 +27,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +49,6 @@ FOREST_DEFAULTS = {"num_trees": 30, "max_depth": 30, "seed": 5}
 BAYES_DEFAULTS = {"smoothing": 10.0}
 SVC_DEFAULTS = {"max_iter": 5, "reg_param": 2.0, "standardization": False, "fit_intercept": True}
 
-# Rows of featurized posts per partition below which concurrent fits may merge
-# partitions; a short post's sparse vector is a few hundred bytes.
-FIT_PARTITION_ROWS = 200_000
-
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label_d"}}
 
 
@@ -78,7 +75,6 @@ class Corpus:
     featurizer: PipelineModel
     rows: DataFrame
     seed: int
-    n_rows: int
 
     @property
     def train(self) -> DataFrame:
@@ -95,37 +91,6 @@ class Corpus:
     def release(self) -> None:
         self.rows.unpersist()
 
-    def fit_slots(self) -> int:
-        """How many fits may run at once.
-
-        Each fit keeps partitions of at most ``FIT_PARTITION_ROWS`` rows and
-        together the fits fill the cores: a small corpus trains one fit per
-        core on one partition each, a large one trains one fit at a time on
-        all of its partitions.
-        """
-        parallelism = self.rows.sparkSession.sparkContext.defaultParallelism
-        per_fit = max(1, -(-self.n_rows // FIT_PARTITION_ROWS))
-        return max(1, parallelism // per_fit)
-
-    def for_concurrent_fits(self, workers: int) -> "Corpus":
-        """A persisted copy of the rows for running ``workers`` fits at once.
-
-        Tree and linear fits run one job per level or iteration, each ending
-        in an aggregate of per-partition statistics; with several fits in
-        flight, fewer partitions per fit shrink that aggregate and keep every
-        core busy. Partitions are merged only down to ``FIT_PARTITION_ROWS``
-        rows each, so a large corpus keeps its partitioning and its fits
-        simply share the cluster. The caller may release the original.
-        """
-        parallelism = self.rows.sparkSession.sparkContext.defaultParallelism
-        wanted = max(1, parallelism // max(1, workers), -(-self.n_rows // FIT_PARTITION_ROWS))
-        rows = self.rows.select("*")
-        if wanted < self.rows.rdd.getNumPartitions():
-            rows = rows.coalesce(wanted)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        rows.count()
-        return Corpus(width=self.width, featurizer=self.featurizer, rows=rows, seed=self.seed, n_rows=self.n_rows)
-
 
 def prepare_corpus(labeled: DataFrame, seed: int = 5, width: int | None = None, id_col: str = "post_id") -> Corpus:
     """Fit width and IDF on all labeled posts and persist ``(id, label, side, features)``."""
@@ -133,12 +98,6 @@ def prepare_corpus(labeled: DataFrame, seed: int = 5, width: int | None = None,
     w = features.compute_width(labeled) if width is None else int(width)
     featurizer = features.vector_featurizer(labeled, w)
     vectors = features.vectorize(featurizer, labeled, w)
-    parallelism = labeled.sparkSession.sparkContext.defaultParallelism
-    if vectors.rdd.getNumPartitions() < parallelism:
-        # Iterative fits run one task per partition; a small input read as one
-        # file would otherwise train on a single core. Round-robin keeps a hot
-        # id from landing in one partition.
-        vectors = vectors.repartition(parallelism)
     rows = (
         vectors
         .select(
@@ -150,14 +109,23 @@ def prepare_corpus(labeled: DataFrame, seed: int = 5, width: int | None = None,
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    n_rows = rows.count()
-    return Corpus(width=w, featurizer=featurizer, rows=rows, seed=seed, n_rows=n_rows)
+    rows.count()
+    return Corpus(width=w, featurizer=featurizer, rows=rows, seed=seed)
 
 
 # --- naive Bayes ---------------------------------------------------------------------------
 
 
 def fit_naive_bayes(train: DataFrame, smoothing: float = 10.0):
+    """A model of both classes, also where all training rows have one label."""
+    some = train.select("features").first()
+    if some:
+        # A row without words and of next to no weight makes each class known.
+        none = Vectors.sparse(some.features.size, [])
+        known = train.sparkSession.createDataFrame([(none, 0.0, 1e-300), (none, 1.0, 1e-300)], ["features", "label_d", "weight"])
+        train = train.select("features", "label_d", F.lit(1.0).alias("weight")).union(known)
+        nb = NaiveBayes(featuresCol="features", labelCol="label_d", weightCol="weight", smoothing=float(smoothing), modelType="multinomial")
+        return nb.fit(train)
     nb = NaiveBayes(featuresCol="features", labelCol="label_d", smoothing=float(smoothing), modelType="multinomial")
     return nb.fit(train)
 
@@ -268,35 +236,6 @@ def fit_random_forest(indexed_train: DataFrame, num_trees: int = 30, max_depth:
     return rf.fit(indexed_train)
 
 
-def forest_prefix_predictions(
-    model, indexers: ForestIndexers, indexed_rows: DataFrame, tree_counts: list[int]
-) -> DataFrame:
-    """Predictions of the forests made of the first ``k`` trees of ``model``, for each ``k``.
-
-    A forest's vote is the sum of its trees' class probabilities (argmax,
-    first class on ties), so the first ``k`` trees of a grown forest form a
-    ``k``-tree forest of the same algorithm and seed. Appends ``prediction_<k>``
-    (the decoded int label) for every ``k``; ``k`` equal to the forest's own
-    size gives exactly the model's prediction.
-    """
-    out = indexed_rows
-    top = max(tree_counts)
-    labels = indexers.labels.labels
-    for i, tree in enumerate(model.trees[:top]):
-        tree = tree.copy()
-        tree.setFeaturesCol("indexed_features").setProbabilityCol(f"_tp{i}").setRawPredictionCol(
-            f"_tr{i}"
-        ).setPredictionCol(f"_tq{i}")
-        out = tree.transform(out)
-        out = out.withColumn(f"_tp{i}", vector_to_array(f"_tp{i}")).drop(f"_tr{i}", f"_tq{i}")
-    for k in sorted(set(tree_counts)):
-        v0 = sum((F.col(f"_tp{i}")[0] for i in range(k)), F.lit(0.0))
-        v1 = sum((F.col(f"_tp{i}")[1] for i in range(k)), F.lit(0.0))
-        idx = F.when(v1 > v0, 1).otherwise(0)
-        out = out.withColumn(f"prediction_{k}", F.when(idx == 0, F.lit(labels[0])).otherwise(F.lit(labels[-1])).cast("int"))
-    return out.drop(*[f"_tp{i}" for i in range(top)])
-
-
 def score_random_forest(model, indexers: ForestIndexers, indexed_rows: DataFrame) -> DataFrame:
     out = (
         model.setPredictionCol("_rf_idx")

@@ -56,12 +56,12 @@ def select_by_position(spark: SparkSession, folder: str, positions: list[int] =
 
 def labeled_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Labeled files (``train/``) in the one-line dialect, five string columns, malformed records dropped."""
-    return ln.csv_one_line(_lines(spark, folder, "train/"), ln.LABELED_CSV_COLUMNS)
+    return ln.csv_one_line(_lines(spark, folder, "train/"), ln.LABELED_CSV_COLUMNS).select(*ln.LABELED_CSV_COLUMNS)
 
 
 def unlabeled_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Unlabeled files (``test/``) in the one-line dialect, four string columns, malformed records dropped."""
-    return ln.csv_one_line(_lines(spark, folder, "test/"), ln.UNLABELED_CSV_COLUMNS)
+    return ln.csv_one_line(_lines(spark, folder, "test/"), ln.UNLABELED_CSV_COLUMNS).select(*ln.UNLABELED_CSV_COLUMNS)
 
 
 def multiline_csv_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

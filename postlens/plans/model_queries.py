@@ -9,10 +9,8 @@ returned DataFrame still depends on it.
 from __future__ import annotations
 
 import itertools
-import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,69 +149,29 @@ def longest_first(costed: list[tuple[float, object]]) -> list:
     return [t for _, t in sorted(costed, key=lambda p: -p[0])]
 
 
-def forest_family_accuracy(
-    c: models.Corpus, indexers: models.ForestIndexers, max_depth: int, seed: int, tree_counts: list[int]
-) -> dict[int, float]:
-    """Hold-out accuracy of the ``k``-tree forests for every ``k``, from one forest grown to ``max(k)`` trees."""
-    forest = models.fit_random_forest(indexers.apply(c.train), max(tree_counts), max_depth, seed)
-    preds = models.forest_prefix_predictions(forest, indexers, indexers.apply(c.test), tree_counts)
-    row = preds.agg(
-        *[F.avg((F.col(f"prediction_{k}") == F.col("label")).cast("double")).alias(f"a{k}") for k in tree_counts]
-    ).first()
-    return {k: float(row[f"a{k}"]) for k in tree_counts}
+def hyperparameter_sweep(spark: SparkSession, folder: str, workers: int = 4) -> DataFrame:
+    """Hold-out accuracy of every combination of offered settings, each with a model of its own, on one shared split.
 
-
-def hyperparameter_sweep(spark: SparkSession, folder: str, workers: int | None = None) -> DataFrame:
-    """Hold-out accuracy of every combination of offered settings, each model on one shared split.
-
-    Forests with the same depth and seed are grown once, to the largest
-    offered tree count, and the first ``k`` trees score as the ``k``-tree
-    forest; naive Bayes and SVM settings are fitted one by one. Fits run from
-    a few driver threads at a time, as many as ``Corpus.fit_slots`` allows
-    unless ``workers`` is given.
+    ``workers`` fits run at a time, the longest first.
     """
     offered = _choices(spark, folder)
-    full_corpus = corpus(spark, folder)
-    workers = workers or full_corpus.fit_slots()
-    c = full_corpus.for_concurrent_fits(workers)
-    full_corpus.release()
-
-    def row(name: str, settings: dict, acc) -> tuple:
-        full = {p: None for p in SETTING_TYPES}
-        full.update(settings)
-        return (name, *[full[p] for p in SETTING_TYPES], None if acc is None else float(acc))
+    c = corpus(spark, folder)
+    indexers = models.fit_forest_indexers(c) if models.RANDOM_FOREST in offered else None
 
-    def simple(name: str, settings: dict):
+    def fit(name: str, settings: dict):
         def task():
-            _, scored, _ = models.train_and_score(c, name, settings)
-            return [row(name, settings, models.accuracy(scored).first()["accuracy"])]
+            _, scored, _ = models.train_and_score(c, name, settings, indexers)
+            accuracy = models.accuracy(scored).first()["accuracy"]
+            return (name, *[settings.get(p) for p in SETTING_TYPES], None if accuracy is None else float(accuracy))
 
         return task
 
     tasks = []
-    for name in (models.NAIVE_BAYES, models.LINEAR_SVC):
-        params = MODEL_SETTINGS[name]
-        grid = [offered.get(name, {}).get(p, []) for p in params]
-        for values in itertools.product(*grid):
+    for name, params in MODEL_SETTINGS.items():
+        for values in itertools.product(*[offered.get(name, {}).get(p, []) for p in params]):
             settings = {p: SETTING_TYPES[p](v) for p, v in zip(params, values)}
-            tasks.append((fit_cost(name, settings), simple(name, settings)))
-
-    forest = offered.get(models.RANDOM_FOREST, {})
-    counts = [int(v) for v in forest.get("num_trees", [])]
-    if counts:
-        indexers = models.fit_forest_indexers(c)
-        for depth in forest.get("max_depth", []):
-            for seed in forest.get("seed", []):
-
-                def family(depth=int(depth), seed=int(seed)):
-                    accs = forest_family_accuracy(c, indexers, depth, seed, counts)
-                    return [
-                        row(models.RANDOM_FOREST, {"num_trees": k, "max_depth": depth, "seed": seed}, a)
-                        for k, a in accs.items()
-                    ]
-
-                tasks.append((fit_cost(models.RANDOM_FOREST, {"num_trees": max(counts), "max_depth": int(depth)}), family))
-    rows = [r for part in _parallel(longest_first(tasks), workers) for r in part]
+            tasks.append((fit_cost(name, settings), fit(name, settings)))
+    rows = _parallel(longest_first(tasks), workers)
     c.release()
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
@@ -238,11 +196,6 @@ def submission_export(spark: SparkSession, folder: str, out_dir: str | None = No
     return spark.read.schema("id bigint, target int").option("header", True).csv(f"{out}/submission")
 
 
-def timed(fn, *args, **kwargs):
-    t0 = time.time()
-    return fn(*args, **kwargs), time.time() - t0
-
-
 # SQL over the same tables (DuckDB) that states what naive Bayes returns.
 def naive_bayes_sql(smoothing: float = 10.0, seed: int = 5) -> str:
     lam = float(smoothing)

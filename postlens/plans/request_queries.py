@@ -64,16 +64,14 @@ def _typed(setting: dict) -> dict:
 
 
 def classify_requests(
-    spark: SparkSession, folder: str, out_dir: str | None = None, workers: int | None = None
+    spark: SparkSession, folder: str, out_dir: str | None = None, workers: int = 4
 ) -> DataFrame:
     """Train one model per distinct accepted setting and give every accepted request its verdict.
 
     Requests never enter fitting or accuracy. Each setting's scored requests
     are written below ``<out>/verdicts``; ``<out>/settings`` records per setting
     its request count, hold-out accuracy and the seconds spent training and
-    scoring. Forests that share depth and seed are grown once to the largest
-    tree count requested and their first ``k`` trees score as the ``k``-tree
-    forest.
+    scoring.
     """
     out = out_dir or new_output_dir(spark, "classify_requests")
     choices = _choices(spark, folder)
@@ -81,11 +79,8 @@ def classify_requests(
     settings_df = rq.distinct_settings(accepted, choices)
     # One row per distinct setting: bounded by the product of the offered choices.
     settings = [r.asDict() for r in settings_df.collect()]
-    full_corpus = corpus(spark, folder)
-    workers = workers or full_corpus.fit_slots()
-    c = full_corpus.for_concurrent_fits(workers)
-    full_corpus.release()
-    texts = full_corpus.featurize(clean.clean_posts(rq.model_settings(accepted, choices)))
+    c = corpus(spark, folder)
+    texts = c.featurize(clean.clean_posts(rq.model_settings(accepted, choices)))
     texts = texts.select("request_id", "model", *rq.SETTING_COLUMNS, "features", F.lit(0).alias("label"))
     # Every setting scores its own requests out of this table, so it is kept
     # rather than re-read, re-validated and re-cleaned per setting.
@@ -114,7 +109,7 @@ def classify_requests(
         def task():
             name = setting["model"]
             t0 = time.time()
-            scorer, held_out, _ = models.train_and_score(c, name, _typed(own(setting)))
+            scorer, held_out, _ = models.train_and_score(c, name, _typed(own(setting)), indexers)
             acc = float(models.accuracy(held_out).first()["accuracy"])
             t1 = time.time()
             write(scorer(matching(setting)), name, acc)
@@ -122,41 +117,8 @@ def classify_requests(
 
         return task
 
-    def forest_family(depth: str, seed: str, members: list[dict], indexers):
-        def task():
-            counts = sorted({int(m["num_trees"]) for m in members})
-            t0 = time.time()
-            forest = models.fit_random_forest(indexers.apply(c.train), max(counts), int(depth), int(seed))
-            held = models.forest_prefix_predictions(forest, indexers, indexers.apply(c.test), counts)
-            accs = held.agg(
-                *[F.avg((F.col(f"prediction_{k}") == F.col("label")).cast("double")).alias(f"a{k}") for k in counts]
-            ).first()
-            t1 = time.time()
-            scored_all = models.forest_prefix_predictions(
-                forest, indexers, indexers.apply(texts.where(F.col("model") == models.RANDOM_FOREST)), counts
-            )
-            done = []
-            for m in members:
-                k = int(m["num_trees"])
-                sel = scored_all.where(
-                    (F.col("num_trees") == m["num_trees"]) & (F.col("max_depth") == depth) & (F.col("seed") == seed)
-                ).withColumn("prediction", F.col(f"prediction_{k}"))
-                write(sel, models.RANDOM_FOREST, float(accs[f"a{k}"]))
-                done.append((m, float(accs[f"a{k}"]), t1 - t0, time.time() - t1))
-            return done
-
-        return task
-
-    tasks = [(fit_cost(s["model"], _typed(own(s))), simple(s)) for s in settings if s["model"] != models.RANDOM_FOREST]
-    forests = [s for s in settings if s["model"] == models.RANDOM_FOREST]
-    if forests:
-        indexers = models.fit_forest_indexers(c)
-        families: dict[tuple[str, str], list[dict]] = {}
-        for s in forests:
-            families.setdefault((s["max_depth"], s["seed"]), []).append(s)
-        for (d, sd), ms in families.items():
-            cost = fit_cost(models.RANDOM_FOREST, {"num_trees": max(int(m["num_trees"]) for m in ms), "max_depth": int(d)})
-            tasks.append((cost, forest_family(d, sd, ms, indexers)))
+    indexers = models.fit_forest_indexers(c) if any(s["model"] == models.RANDOM_FOREST for s in settings) else None
+    tasks = [(fit_cost(s["model"], _typed(own(s))), simple(s)) for s in settings]
     with ThreadPoolExecutor(max_workers=workers) as pool:
         for part in pool.map(lambda t: t(), longest_first(tasks)):
             report.extend(part)

@@ -47,17 +47,6 @@ def test_random_forest_floor_and_labels(separable):
     assert labels <= {"0", "1"}
 
 
-def test_forest_prefixes_agree_with_full_forest(separable):
-    idx = models.fit_forest_indexers(separable)
-    forest = models.fit_random_forest(idx.apply(separable.train), 10, 5, 3)
-    own = models.score_random_forest(forest, idx, idx.apply(separable.test)).select("post_id", "prediction")
-    pre = models.forest_prefix_predictions(forest, idx, idx.apply(separable.test), [3, 10]).select(
-        "post_id", "prediction_10"
-    )
-    joined = own.join(pre, "post_id")
-    assert joined.where(F.col("prediction") != F.col("prediction_10")).count() == 0
-
-
 def test_verdicts_cover_both_classes(separable):
     _, scored, _ = models.train_and_score(separable, models.NAIVE_BAYES)
     got = {r.v for r in scored.select(models.verdict("prediction").alias("v")).distinct().collect()}
@@ -80,3 +69,13 @@ def test_forest_scores_many_categories(spark):
 def test_unknown_model_name_is_refused(separable):
     with pytest.raises(ValueError):
         models.train_and_score(separable, "Perceptron")
+
+
+def test_naive_bayes_with_one_class_in_training(spark):
+    # Invented posts that all carry the same label.
+    rows = [(i, [f"calm{i % 5}", "cake"], 0) for i in range(60)]
+    corpus = models.prepare_corpus(spark.createDataFrame(rows, "post_id long, filtered_words array<string>, label int"))
+    _, scored, _ = models.train_and_score(corpus, models.NAIVE_BAYES)
+    got = scored.select("score_0", "score_1", "prediction").collect()
+    assert got and all(r.prediction == 0 and r.score_0 > r.score_1 for r in got)
+    corpus.release()

@@ -77,15 +77,3 @@ def test_sweep_agrees_with_direct_fits(spark, folder):
     # forest is held to its law: on balanced classes with distinct word pools,
     # 30 trees of depth 30 beat 0.6.
     assert by_key[(RF, 30, None)] > 0.6
-
-
-def test_fit_slots_follow_corpus_size(spark):
-    cores = spark.sparkContext.defaultParallelism
-    rows = spark.range(1)
-
-    def slots(n_rows):
-        return models.Corpus(width=1, featurizer=None, rows=rows, seed=5, n_rows=n_rows).fit_slots()
-
-    assert slots(1_000) == cores
-    assert slots(models.FIT_PARTITION_ROWS * 2) == max(1, cores // 2)
-    assert slots(models.FIT_PARTITION_ROWS * cores * 10) == 1
