@@ -214,10 +214,11 @@ def join_similar(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARI
     profiles = _profiles(docs, folder, words, similarity)
 
     # Copies of a set have one representative.
-    near = profiles.where("shingles is not null")
-    copies = near.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first")).select("first").distinct()
-    sets = written(near.dropDuplicates(["doc_id"]).join(copies.withColumnRenamed("first", "doc_id"), "doc_id", "left_semi"), "ngram_join")
-    signed = sets.select("doc_id", F.col("n_shingles").alias("size"), F.col("n_shared").alias("shared"), F.explode("signatures").alias("signature"))
+    sets = profiles.where("shingles is not null")
+    firsts = sets.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
+    own = sets.select("doc_id", F.col("n_shingles").alias("size"), F.col("n_shared").alias("shared"), "signatures")
+    own = written(own.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi"), "ngram_join")
+    signed = own.select("doc_id", "size", "shared", F.explode("signatures").alias("signature"))
 
     # First each document is compared with the one of its signature that has most in common with others.
     side = lambda x: F.struct("shared", (-F.col("doc_id")).alias("minus"), "size")
@@ -241,7 +242,7 @@ def join_similar(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARI
     more = _similar(pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), sets, similarity)
 
     found = components(links.union(more)).select(F.col("node").alias("first"), "component")
-    named = near.join(near.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first")), ["set_hash", "n_shingles"])
+    named = sets.select("doc_id", "set_hash", "n_shingles").join(firsts, ["set_hash", "n_shingles"])
     named = named.join(found, "first", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("component"))
     out = profiles.select("doc_id", "n_shingles").join(named, "doc_id", "left")
     return settled(out.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "ngram_join", folder)
