@@ -32,7 +32,7 @@ WORDS = 5
 SIMILARITY = 80
 
 #: Strangers that share a part of one n-gram; each further n-gram divides them by four.
-STRANGERS = 1000
+STRANGERS = 100
 #: Deals of n-grams to segments that are tried for a set that leaves too many segments empty.
 DEALS = 16
 
