@@ -31,11 +31,15 @@ def word_bucket(word: Column | str, width: int | Column) -> Column:
     return F.pmod(F.hash(_col(word)), w).cast("int")
 
 
+def id_digest(post_id: Column | str, seed: int = 5) -> Column:
+    """The first eight hexadecimal digits of a post id's seeded MD5 digest, as an unsigned integer."""
+    digest = F.md5(F.concat(F.lit(f"{int(seed)}:"), _col(post_id).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def split_side(post_id: Column | str, seed: int = 5, train_percent: int = TRAIN_PERCENT) -> Column:
     """``'train'`` or ``'test'`` for a post id."""
-    digest = F.md5(F.concat(F.lit(f"{int(seed)}:"), _col(post_id).cast("string")))
-    value = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return F.when(value % 100 < train_percent, F.lit("train")).otherwise(F.lit("test"))
+    return F.when(id_digest(post_id, seed) % 100 < train_percent, F.lit("train")).otherwise(F.lit("test"))
 
 
 def duckdb_split_side(id_expr: str, seed: int = 5, train_percent: int = TRAIN_PERCENT) -> str:

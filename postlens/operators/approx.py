@@ -4,30 +4,21 @@
   each task folds its rows into a fixed-size sketch and only sketches are
   merged, so the shuffle carries a few kilobytes per task however many
   distinct words there are.
-- Frequent words use Misra–Gries summaries. Each partition keeps at most
-  ``counters`` candidate words per class; whenever it holds more, the
-  ``(counters + 1)``-th largest count is subtracted from all counts and
-  non-positive ones are dropped. A word's summed count over partitions then
-  underestimates its true count by at most ``T / (counters + 1)``, where ``T``
-  is the class's total occurrences, so ``counters = 2000`` keeps every count
-  within 0.05% of ``T``. Only ``counters`` rows per class and partition
-  reach the shuffle, in one pass over the data.
+- Frequent words come from ``approx_top_k``, whose sketch keeps a bounded number of words and
+  counters per class and task. With 10,000 words tracked, a count is off by at most about 0.02%
+  of the class's word occurrences.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.clean import explode_words
-from postlens.operators.ranking import top_k
-from postlens.operators.words import _two_classes, rank_order
+from postlens.operators.words import _two_classes
 
 DEFAULT_RSD = 0.01
-DEFAULT_COUNTERS = 2000
+DEFAULT_TRACKED = 10_000
 
 
 def approx_vocabulary_size(labeled: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
@@ -47,33 +38,8 @@ def approx_feature_width(labeled: DataFrame, rsd: float = DEFAULT_RSD) -> DataFr
     )
 
 
-def _misra_gries(counts: Counter, counters: int) -> Counter:
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return Counter({w: n - cut for w, n in counts.items() if n > cut})
-
-
-def _summaries(counters: int):
-    def summarize(batches):
-        per_class: dict[int, Counter] = {}
-        for pdf in batches:
-            for target, group in pdf.groupby("target"):
-                c = per_class.setdefault(int(target), Counter())
-                c.update(group["word"].value_counts().to_dict())
-                if len(c) > 4 * counters:
-                    per_class[int(target)] = _misra_gries(c, counters)
-        for target, c in per_class.items():
-            c = _misra_gries(c, counters)
-            if c:
-                yield pd.DataFrame({"target": target, "word": list(c.keys()), "n": list(c.values())})
-
-    return summarize
-
-
-def approx_top_words(labeled: DataFrame, k: int = 50, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Each class's ``k`` most frequent words with estimated counts, from merged Misra–Gries summaries."""
+def approx_top_words(labeled: DataFrame, k: int = 50, tracked: int = DEFAULT_TRACKED) -> DataFrame:
+    """Each class's ``k`` most frequent words with estimated counts, from one sketch of ``tracked`` words per class."""
     words = explode_words(labeled, F.col("label").alias("target"))
-    summaries = words.mapInPandas(_summaries(counters), "target int, word string, n long")
-    merged = summaries.groupBy("target", "word").agg(F.sum("n").cast("bigint").alias("n"))
-    return top_k(merged, ["target"], rank_order(), k).select("target", "word", "n")
+    top = words.groupBy("target").agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select("target", F.inline("top").alias("word", "n"))

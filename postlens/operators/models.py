@@ -20,6 +20,7 @@ is how the features are defined; pass ``width`` explicitly to skip the count.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -93,8 +94,13 @@ class Corpus:
 
 
 def prepare_corpus(labeled: DataFrame, seed: int = 5, width: int | None = None, id_col: str = "post_id") -> Corpus:
-    """Fit width and IDF on all labeled posts and persist ``(id, label, side, features)``."""
-    labeled = clean_once(labeled, [id_col, "label", "filtered_words"])
+    """Fit width and IDF on all labeled posts and persist ``(id, label, side, features, filtered_words)``.
+
+    A ``side`` that the posts already have is kept.
+    """
+    if "side" not in labeled.columns:
+        labeled = labeled.withColumn("side", split_side(id_col, seed))
+    labeled = clean_once(labeled, [id_col, "label", "side", "filtered_words"])
     w = features.compute_width(labeled) if width is None else int(width)
     featurizer = features.vector_featurizer(labeled, w)
     vectors = features.vectorize(featurizer, labeled, w)
@@ -104,8 +110,9 @@ def prepare_corpus(labeled: DataFrame, seed: int = 5, width: int | None = None,
             F.col(id_col).alias("post_id"),
             F.col("label").cast("int").alias("label"),
             binary_label("label"),
-            split_side(id_col, seed).alias("side"),
+            "side",
             "features",
+            "filtered_words",
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -276,39 +283,42 @@ def confusion(scored: DataFrame, model_name: str) -> DataFrame:
     )
 
 
+def fit_scorer(
+    corpus: Corpus, train: DataFrame, model_name: str, settings: dict | None = None, indexers: ForestIndexers | None = None
+) -> tuple[Callable[[DataFrame], DataFrame], list]:
+    """Fit ``model_name`` on ``train``, rows of the corpus.
+
+    Returns a function from featurized rows to scored rows, and the fitted stages.
+    """
+    if model_name == NAIVE_BAYES:
+        s = {**BAYES_DEFAULTS, **(settings or {})}
+        nb = fit_naive_bayes(train, s["smoothing"])
+        return lambda rows: score_naive_bayes(nb, rows), [nb]
+    if model_name == LINEAR_SVC:
+        svc = fit_linear_svc(train, **{**SVC_DEFAULTS, **(settings or {})})
+        return lambda rows: score_linear_svc(svc, rows), [svc]
+    check_model_name(model_name)
+    idx = indexers or fit_forest_indexers(corpus)
+    forest = fit_random_forest(idx.apply(train), **{**FOREST_DEFAULTS, **(settings or {})})
+    # Rows to score may have no label; the label's index is needed in training only.
+    return lambda rows: score_random_forest(forest, idx, idx.vectors.transform(rows)), [idx.labels, idx.vectors, forest]
+
+
+def check_model_name(model_name: str) -> None:
+    if model_name not in MODEL_NAMES:
+        raise ValueError(f"unknown model {model_name!r}; expected one of {MODEL_NAMES}")
+
+
 def train_and_score(
     corpus: Corpus, model_name: str, settings: dict | None = None, indexers: ForestIndexers | None = None
-) -> tuple[object, DataFrame, float]:
+) -> tuple[Callable[[DataFrame], DataFrame], DataFrame, float]:
     """Fit ``model_name`` on the training side.
 
     Returns a scorer (a function from featurized rows to scored rows), the
     scored hold-out rows and the seconds spent fitting.
     """
     t0 = time.time()
-    if model_name == NAIVE_BAYES:
-        s = {**BAYES_DEFAULTS, **(settings or {})}
-        nb = fit_naive_bayes(corpus.train, s["smoothing"])
-
-        def scorer(rows: DataFrame) -> DataFrame:
-            return score_naive_bayes(nb, rows)
-
-    elif model_name == LINEAR_SVC:
-        s = {**SVC_DEFAULTS, **(settings or {})}
-        svc = fit_linear_svc(corpus.train, **s)
-
-        def scorer(rows: DataFrame) -> DataFrame:
-            return score_linear_svc(svc, rows)
-
-    elif model_name == RANDOM_FOREST:
-        s = {**FOREST_DEFAULTS, **(settings or {})}
-        idx = indexers or fit_forest_indexers(corpus)
-        forest = fit_random_forest(idx.apply(corpus.train), **s)
-
-        def scorer(rows: DataFrame) -> DataFrame:
-            return score_random_forest(forest, idx, idx.apply(rows))
-
-    else:
-        raise ValueError(f"unknown model {model_name!r}; expected one of {MODEL_NAMES}")
+    scorer, _ = fit_scorer(corpus, corpus.train, model_name, settings, indexers)
     elapsed = time.time() - t0
     return scorer, scorer(corpus.test), elapsed
 

@@ -8,12 +8,15 @@ shuffle as one row per task, not as a hot partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import labels
 from postlens.functions.text import join_words
 
+#: Parts into which the copies of one text are dealt in a join on texts.
+SALTS = 16
+
 POST_COLUMNS = ("post_id", "keyword", "location", "text", "target")
 
 
@@ -52,6 +55,12 @@ def keyword_class_balance(labeled: DataFrame) -> DataFrame:
     )
 
 
+def normalized_keyword(keyword: Column | str) -> Column:
+    """A keyword with each ``%20`` as a space, without white space at its ends, in lower case."""
+    c = F.col(keyword) if isinstance(keyword, str) else keyword
+    return F.lower(F.regexp_replace(F.replace(c, F.lit("%20"), F.lit(" ")), r"^\s+|\s+\z", ""))
+
+
 def label_validation(posts: DataFrame) -> DataFrame:
     """Every raw label value, how it reads, whether its rows are used, and its row count."""
     counted = posts.groupBy("target").agg(F.count(F.lit(1)).alias("n"))
@@ -68,21 +77,21 @@ def quarantined_labels(posts: DataFrame) -> DataFrame:
 
 def labeled_text_overlap(labeled: DataFrame, unlabeled_clean: DataFrame) -> DataFrame:
     """Unlabeled ids whose cleaned text also occurs among labeled posts, with its labels there."""
+    # Emptiness is tested on an aggregate: a filter on the words themselves would be pushed
+    # below the scan's exchange, and every text would be cleaned twice.
     lab = (
-        labeled.select(join_words("filtered_words").alias("words"), "label")
-        .where(F.col("words") != "")
-        .groupBy("words")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n1"))
-    )
-    unl = (
-        unlabeled_clean.select("post_id", join_words("filtered_words").alias("words"))
-        .where(F.col("words") != "")
-        .distinct()
+        labeled.groupBy(join_words("filtered_words").alias("words"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n1"), F.max("tokens").alias("_tokens"))
+        .where(F.col("_tokens") > 0)
     )
+    # A text that many ids share is dealt over SALTS tasks, and the labeled side repeated for each.
+    salt = F.pmod(F.xxhash64("post_id"), F.lit(SALTS)).cast("int")
+    unl = unlabeled_clean.select("post_id", join_words("filtered_words").alias("words"), salt.alias("_salt")).distinct()
+    lab = lab.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Each distinct text of an id matches a labeled row at most once, so summing
     # over the id's distinct texts counts every matching labeled row once.
     return (
-        unl.join(lab, "words")
+        unl.join(lab, ["words", "_salt"])
         .groupBy("post_id")
         .agg(F.sum("n").cast("bigint").alias("n_labeled"), F.sum("n1").cast("bigint").alias("n_label_1"))
     )

@@ -72,6 +72,30 @@ def vocabulary_size_by_class(labeled: DataFrame) -> DataFrame:
     )
 
 
+def word_class_association(labeled: DataFrame) -> DataFrame:
+    """Chi-square of each word's presence against the class, and the class in which it is more frequent.
+
+    A post counts once however often it holds the word. ``chi_square`` is 0 where it has no
+    divisor; ``leans_to`` is null where the word is equally frequent in both classes.
+    """
+    held = explode_words(labeled, "label", words=F.array_distinct("filtered_words"))
+    per_word = held.groupBy("word").agg(
+        F.count_if(F.col("label") == 1).alias("n_label_1"), F.count_if(F.col("label") == 0).alias("n_label_0")
+    )
+    posts = labeled.agg(F.count_if(F.col("label") == 1).alias("_posts_1"), F.count_if(F.col("label") == 0).alias("_posts_0"))
+    a, b, all_1, all_0 = (F.col(c).cast("double") for c in ("n_label_1", "n_label_0", "_posts_1", "_posts_0"))
+    # a * d - b * c, with c and d the posts without the word, is a * all_0 - b * all_1.
+    more = a * all_0 - b * all_1
+    divisor = (a + b) * (all_1 + all_0 - a - b) * all_1 * all_0
+    return per_word.crossJoin(F.broadcast(posts)).select(
+        "word",
+        "n_label_1",
+        "n_label_0",
+        F.when(divisor == 0, 0.0).otherwise((all_1 + all_0) * more * more / divisor).alias("chi_square"),
+        F.when(more > 0, 1).when(more < 0, 0).cast("int").alias("leans_to"),
+    )
+
+
 def top_words_by_class(labeled: DataFrame, k: int = 50) -> DataFrame:
     """Each class's ``k`` most frequent words: target, rank, word, n (ties by ascending word)."""
     ranked = top_k(word_counts_by_class(labeled), ["target"], rank_order(), k)
@@ -227,3 +251,13 @@ STREAMING_TOP_WORDS_SQL = (
     "ranked AS (SELECT target, row_number() OVER (PARTITION BY target ORDER BY n DESC, word) AS rank, word, n FROM wc)\n"
     "SELECT target::INTEGER AS target, rank::INTEGER AS rank, word, n::BIGINT AS n FROM ranked WHERE rank <= 50"
 )
+
+WORD_CLASS_ASSOCIATION_SQL = (
+    f"WITH {duckdb_labeled_ctes('lp')},\n"
+    "held AS (SELECT label, unnest(list_distinct(filtered_words)) AS word FROM lp),\n"
+    "w AS (SELECT word, count(*) FILTER (WHERE label = 1) AS a, count(*) FILTER (WHERE label = 0) AS b FROM held GROUP BY word),\n"
+    "t AS (SELECT w.*, (SELECT count(*) FROM lp WHERE label = 1) - a AS c, (SELECT count(*) FROM lp WHERE label = 0) - b AS d FROM w)\n"
+    "SELECT word, a AS n_label_1, b AS n_label_0, coalesce((a+b+c+d)::DOUBLE * (a*d - b*c)::DOUBLE ^ 2 "
+    "/ nullif((a+b)::DOUBLE * (c+d) * (a+c) * (b+d), 0), 0) AS chi_square, "
+    "CASE WHEN a*d > b*c THEN 1 WHEN a*d < b*c THEN 0 END AS leans_to FROM t"
+)

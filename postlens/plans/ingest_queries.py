@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.session import new_output_dir
 from postlens.sources import lines as ln
-from postlens.sources.tables import POST_LINES, read_table
+from postlens.sources.tables import POST_LINES, UNLABELED_LINES, read_table
 
 
 def _lines(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
@@ -61,7 +61,8 @@ def labeled_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def unlabeled_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Unlabeled files (``test/``) in the one-line dialect, four string columns, malformed records dropped."""
-    return ln.csv_one_line(_lines(spark, folder, "test/"), ln.UNLABELED_CSV_COLUMNS).select(*ln.UNLABELED_CSV_COLUMNS)
+    lines = _lines(spark, folder, "test/").unionByName(read_table(spark, folder, UNLABELED_LINES), allowMissingColumns=True)
+    return ln.csv_one_line(lines, ln.UNLABELED_CSV_COLUMNS).select(*ln.UNLABELED_CSV_COLUMNS)
 
 
 def multiline_csv_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

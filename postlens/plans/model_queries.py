@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from postlens.plans.feature_queries import _feature_ctes
 from postlens.plans.text_queries import labeled_posts
 from postlens.session import new_output_dir
 from postlens.sources.tables import PARAM_CHOICES, UNLABELED_POSTS, read_table
+from postlens.streaming.scoring import train_and_save
 
 
 def corpus(spark: SparkSession, folder: str, seed: int = 5, width: int | None = None) -> models.Corpus:
@@ -176,26 +178,72 @@ def hyperparameter_sweep(spark: SparkSession, folder: str, workers: int = 4) ->
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
 
-def submission_export(spark: SparkSession, folder: str, out_dir: str | None = None, smoothing: float = 10.0) -> DataFrame:
-    """Predict every unlabeled post with naive Bayes trained on all labeled posts.
+def _predict_unlabeled(spark: SparkSession, folder: str, out: str, chosen: tuple[str, ...]) -> DataFrame:
+    """One row per unlabeled id with a 0 or 1 for each chosen model, trained on all labeled posts.
 
-    Writes ``<out>/model`` (featurizer and model as one pipeline, reloadable
-    to score again without training) and ``<out>/submission`` (CSV with
-    header ``id,target``), and returns the submission rows.
+    The featurizer and each model's stages are saved below ``<out>/models``.
     """
+    c = corpus(spark, folder)
+    c.featurizer.write().save(f"{out}/models/featurizer")
+    rows = c.featurize(clean.clean_posts(read_table(spark, folder, UNLABELED_POSTS))).select("post_id", "features")
+    columns = []
+    for name in chosen:
+        scorer, stages = models.fit_scorer(c, c.rows, name)
+        column = SUBMISSION_COLUMNS[name]
+        PipelineModel(stages=stages).write().save(f"{out}/models/{column}")
+        scored = scorer(rows).groupBy("post_id").agg(F.max("prediction").cast("int").alias(column))
+        columns.append(scored)
+    joined = columns[0]
+    for more in columns[1:]:
+        joined = joined.join(more, "post_id")
+    path = f"{out}/predictions"
+    joined.withColumnRenamed("post_id", "id").write.parquet(path)
+    c.release()
+    return spark.read.parquet(path)
+
+
+#: The column in which each model's prediction is reported.
+SUBMISSION_COLUMNS = {models.RANDOM_FOREST: "forest", models.NAIVE_BAYES: "naive_bayes", models.LINEAR_SVC: "svm"}
+
+
+def submission_export(
+    spark: SparkSession, folder: str, out_dir: str | None = None, smoothing: float = 10.0, model: str = models.NAIVE_BAYES
+) -> DataFrame:
+    """Predict every unlabeled post with one model trained on all labeled posts.
+
+    Writes the submission to ``<out>/submission`` (CSV with header ``id,target``)
+    and returns its rows. For naive Bayes, ``<out>/model`` has featurizer and model
+    as one pipeline, reloadable to score again without training; other models
+    are saved with their featurizer below ``<out>/models``.
+    """
+    models.check_model_name(model)
     out = out_dir or new_output_dir(spark, "submission_export")
-    lp = clean.clean_once(labeled_posts(spark, folder), ["label", "filtered_words"])
-    w = features.compute_width(lp)
-    featurizer = features.vector_featurizer(lp, w)
-    train = features.vectorize(featurizer, lp, w).select("features", models.binary_label("label"))
-    nb = models.fit_naive_bayes(train, smoothing)
-    models.save_scoring_model(featurizer, nb, f"{out}/model")
-    unlabeled = clean.clean_posts(read_table(spark, folder, UNLABELED_POSTS))
-    submission = models.score_with_saved_model(spark, f"{out}/model", unlabeled)
+    if model == models.NAIVE_BAYES:
+        train_and_save(labeled_posts(spark, folder), f"{out}/model", smoothing)
+        unlabeled = clean.clean_posts(read_table(spark, folder, UNLABELED_POSTS))
+        submission = models.score_with_saved_model(spark, f"{out}/model", unlabeled)
+    else:
+        submission = _predict_unlabeled(spark, folder, out, (model,)).select("id", F.col(SUBMISSION_COLUMNS[model]).alias("target"))
     submission.write.option("header", True).csv(f"{out}/submission")
     return spark.read.schema("id bigint, target int").option("header", True).csv(f"{out}/submission")
 
 
+def ensemble_submission(spark: SparkSession, folder: str, out_dir: str | None = None, model: str | None = None) -> DataFrame:
+    """Every unlabeled post by all three models, and what two of them agree on, or what ``model`` says.
+
+    Writes the fitted models and their featurizer to ``<out>/models`` and the submission
+    (CSV with header ``id,target``) to ``<out>/submission``.
+    """
+    if model is not None:
+        models.check_model_name(model)
+    out = out_dir or new_output_dir(spark, "ensemble_submission")
+    votes = _predict_unlabeled(spark, folder, out, models.MODEL_NAMES)
+    majority = (F.col("forest") + F.col("naive_bayes") + F.col("svm") >= 2).cast("int")
+    result = votes.withColumn("target", F.col(SUBMISSION_COLUMNS[model]) if model else majority)
+    result.select("id", "target").write.option("header", True).csv(f"{out}/submission")
+    return result.select("id", "forest", "naive_bayes", "svm", "target")
+
+
 # SQL over the same tables (DuckDB) that states what naive Bayes returns.
 def naive_bayes_sql(smoothing: float = 10.0, seed: int = 5) -> str:
     lam = float(smoothing)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions import labels
+from postlens.functions.text import DUCKDB_WS
 from postlens.operators import clean, posts
 from postlens.plans.text_queries import labeled_posts
 from postlens.session import new_output_dir
@@ -27,6 +28,12 @@ def keyword_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     return posts.keyword_class_balance(clean.labeled_only(read_table(spark, folder, LABELED_POSTS)))
 
 
+def keyword_normalized_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and incident share per keyword, whatever its case, padding and ``%20`` encoding."""
+    labeled = clean.labeled_only(read_table(spark, folder, LABELED_POSTS))
+    return posts.keyword_class_balance(labeled.withColumn("keyword", posts.normalized_keyword("keyword")))
+
+
 def label_validation(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Each raw label value with how it reads and whether it is used.
 
@@ -69,6 +76,13 @@ KEYWORD_CLASS_BALANCE_SQL = (
     "(count(*) FILTER (WHERE label = 1)) / count(*) AS share_1 FROM lab WHERE label IN (0, 1) GROUP BY keyword"
 )
 
+KEYWORD_NORMALIZED_BALANCE_SQL = (
+    f"WITH lab AS (SELECT lower(regexp_replace(replace(keyword, '%20', ' '), '^{DUCKDB_WS}+|{DUCKDB_WS}+$', '', 'g')) AS keyword, "
+    f"{labels.duckdb_read_label('target')} AS label FROM labeled_posts)\n"
+    "SELECT keyword, count(*)::BIGINT AS n_posts, count(*) FILTER (WHERE label = 1)::BIGINT AS n_label_1, "
+    "avg(label) AS share_1 FROM lab WHERE label IN (0, 1) GROUP BY keyword"
+)
+
 LABEL_VALIDATION_SQL = (
     f"SELECT target, {labels.duckdb_read_label('target')} AS label, "
     f"coalesce(({labels.duckdb_read_label('target')}) IN (0, 1), false) AS accepted, count(*)::BIGINT AS n "

@@ -56,6 +56,11 @@ def streaming_request_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(scoring.SCORED_SCHEMA).parquet(f"{base}/out")
 
 
+def streaming_incident_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily number and share of incident reports among the requests that the stream has scored."""
+    return scoring.daily_incident_rate(streaming_request_scoring(spark, folder))
+
+
 # SQL over the same tables (DuckDB) that states what the request stream returns.
 STREAMING_REQUEST_SCORING_SQL = naive_bayes_scoring_sql(
     "(SELECT DISTINCT ON (request_id) * FROM score_requests WHERE text IS NOT NULL AND text <> '' ORDER BY request_id)",
@@ -63,3 +68,8 @@ STREAMING_REQUEST_SCORING_SQL = naive_bayes_scoring_sql(
     f"SELECT request_id, requested_at, ({NB_PREDICTION_SQL})::INTEGER AS prediction, "
     f"CASE WHEN ({NB_PREDICTION_SQL}) = 1 THEN '{VERDICT_DISASTER}' ELSE '{VERDICT_NOT_DISASTER}' END AS verdict FROM sc",
 )
+
+STREAMING_INCIDENT_RATE_SQL = (
+    f"SELECT CAST(requested_at AS DATE) AS day, count(*) AS n_requests, count(*) FILTER (WHERE prediction = 1) AS n_incidents, "
+    f"avg(prediction) AS incident_share FROM ({STREAMING_REQUEST_SCORING_SQL}) GROUP BY day"
+)

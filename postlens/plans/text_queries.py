@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.functions import text
 from postlens.operators import clean, words
 from postlens.session import new_output_dir
-from postlens.sources.tables import LABELED_POSTS, read_table
+from postlens.sources.tables import LABELED_POSTS, read_table, table_path
 
 
 def labeled_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +58,10 @@ def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` cleaned rows by post id, target and text (nulls first)."""
-    cleaned = clean.clean_posts(read_table(spark, folder, LABELED_POSTS))
     order = [F.asc_nulls_first("post_id"), F.asc_nulls_first("target"), F.asc_nulls_first("text")]
-    return cleaned.orderBy(*order).limit(n).select("post_id", "target", "new_text", "filtered_words", "tokens")
+    # Only the rows that are shown are cleaned.
+    first = spark.read.parquet(table_path(folder, LABELED_POSTS)).orderBy(*order).limit(n)
+    return clean.clean_posts(first).select("post_id", "target", "new_text", "filtered_words", "tokens")
 
 
 def flatten_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +94,11 @@ def word_frequency_report(spark: SparkSession, folder: str, k: int = 50) -> Data
     return words.word_frequency_report(labeled_posts(spark, folder), k)
 
 
+def word_class_association(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each word's presence tells the classes apart."""
+    return words.word_class_association(labeled_posts(spark, folder))
+
+
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     return words.chart_series(labeled_posts(spark, folder))
 

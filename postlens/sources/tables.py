@@ -1,8 +1,8 @@
 """Reading the stored tables of a folder.
 
 A folder holds one Parquet table per name (``labeled_posts.parquet``,
-``unlabeled_posts.parquet``, ``post_lines.parquet``, ``score_requests.parquet``,
-``param_choices.parquet``). Readers only name columns; Catalyst prunes the
+``unlabeled_posts.parquet``, ``post_lines.parquet``, ``unlabeled_lines.parquet``,
+``score_requests.parquet``, ``param_choices.parquet``). Readers only name columns; Catalyst prunes the
 scan to the columns a query uses and pushes filters into it.
 """
 
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 LABELED_POSTS = "labeled_posts"
 UNLABELED_POSTS = "unlabeled_posts"
 POST_LINES = "post_lines"
+UNLABELED_LINES = "unlabeled_lines"
 SCORE_REQUESTS = "score_requests"
 PARAM_CHOICES = "param_choices"
 
-TABLE_NAMES = (LABELED_POSTS, UNLABELED_POSTS, POST_LINES, SCORE_REQUESTS, PARAM_CHOICES)
+TABLE_NAMES = (LABELED_POSTS, UNLABELED_POSTS, POST_LINES, UNLABELED_LINES, SCORE_REQUESTS, PARAM_CHOICES)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,7 +25,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 # Tables whose rows carry text that every query cleans or parses row by row.
-TEXT_TABLES = (LABELED_POSTS, UNLABELED_POSTS, POST_LINES, SCORE_REQUESTS)
+TEXT_TABLES = (LABELED_POSTS, UNLABELED_POSTS, POST_LINES, UNLABELED_LINES, SCORE_REQUESTS)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

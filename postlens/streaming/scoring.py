@@ -65,3 +65,16 @@ def start_request_scoring(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def daily_incident_rate(scored: DataFrame) -> DataFrame:
+    """Requests and reported incidents per UTC day of the client time, from the scored requests so far.
+
+    The stream appends each request once, so a day read again also has its late requests.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
+    return (
+        scored.groupBy(day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("prediction") == 1).alias("n_incidents"))
+        .withColumn("incident_share", F.col("n_incidents") / F.col("n_requests"))
+    )

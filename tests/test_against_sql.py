@@ -30,11 +30,13 @@ CASES = [
     (tq.words_by_frequency, w.WORDS_BY_FREQUENCY_SQL),
     (tq.chart_series, w.CHART_SERIES_SQL),
     (tq.top_words_by_keyword, w.TOP_WORDS_BY_KEYWORD_SQL),
+    (tq.word_class_association, w.WORD_CLASS_ASSOCIATION_SQL),
     (tq.word_idf, w.WORD_IDF_SQL),
     (pq.distinct_posts, pq.DISTINCT_POSTS_SQL),
     (pq.repeated_post_ids, pq.REPEATED_POST_IDS_SQL),
     (pq.conflicting_labels, pq.CONFLICTING_LABELS_SQL),
     (pq.keyword_class_balance, pq.KEYWORD_CLASS_BALANCE_SQL),
+    (pq.keyword_normalized_balance, pq.KEYWORD_NORMALIZED_BALANCE_SQL),
     (pq.label_validation, pq.LABEL_VALIDATION_SQL),
     (pq.labeled_text_overlap, pq.LABELED_TEXT_OVERLAP_SQL),
     (fq.feature_width, fq.FEATURE_WIDTH_SQL),
@@ -61,6 +63,7 @@ CASES = [
     (sq.streaming_top_words, w.STREAMING_TOP_WORDS_SQL),
     (sq.streaming_line_ingest, iq.TYPED_POST_INGEST_SQL),
     (sq.streaming_request_scoring, sq.STREAMING_REQUEST_SCORING_SQL),
+    (sq.streaming_incident_rate, sq.STREAMING_INCIDENT_RATE_SQL),
 ]
 
 
