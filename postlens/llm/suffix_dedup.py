@@ -4,13 +4,16 @@ Every string of ``length`` bytes has an anchor: the shorter string in it with th
 smallest hash. Equal strings have equal anchors, so the strings can be dealt to shards
 by anchor and no two equal ones are parted. Anchors that occur once in the corpus are
 found first, by an exchange of packed hashes, and their strings stay where they are. The
-others go to their shard as snippets, each with all strings around one anchor. There a
-suffix array over the snippets brings equal strings together, and common prefixes tell
+others go to their shard as snippets, each with all strings around one anchor. Equal
+snippets of a block go as one, so that copies of a text cost a shard no more than one a
+block. There a suffix array over the snippets brings equal strings together, and common prefixes tell
 where one ends and the next begins.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +33,7 @@ SHARDS = 4
 SCHEMA = "doc_id long, n_bytes long, spans array<struct<start:int,stop:int>>, kept binary"
 
 _CHUNK = 1 << 16
+_STRETCH = 1 << 20
 _PLACE = np.uint64((1 << 20) - 1)
 
 
@@ -61,30 +65,66 @@ def _anchors(block: tb.Block, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def _sent(block: tb.Block, shared: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors that occur elsewhere too, in the order in which they are sent."""
-    keys, starts, counts = _anchors(block, length)
-    _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
-    again = np.flatnonzero((shared | (times > 1))[which]) if len(keys) else np.zeros(0, int)
-    again = again[np.argsort(keys[again], kind="stable")]
-    return keys[again], starts[again], counts[again]
-
-
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of the ranges, one range after another."""
     ends = np.cumsum(sizes)
     return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _merged(text: np.ndarray, keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Equal snippets as one: where each distinct one comes first, its smallest id, and for every snippet which one it is."""
+    stops = starts + counts + length - 1
+    content = np.zeros(len(keys), np.uint64)
+    order = np.argsort(starts, kind="stable")
+    # Hashing takes many times the size of the text, so it goes by stretches.
+    cuts = np.searchsorted(starts[order], np.arange(0, len(text) + _STRETCH, _STRETCH))
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        own = order[a:b]
+        if len(own):
+            lo = starts[own[0]]
+            content[own] = range_hashes(byte_values(text[lo : stops[own].max()]), starts[own] - lo, stops[own] - lo, BYTE_BASE)
+    _, first, which = np.unique(scramble(content + keys), return_index=True, return_inverse=True)
+    order = np.argsort(first)
+    first, which = first[order], np.argsort(order)[which]
+    least = np.full(len(first), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, ids)
+    return first, least, which
+
+
+@dataclass
+class _Snippets:
+    """A block's distinct snippets around anchors that occur elsewhere too, in the order in which they are sent.
+
+    ``places`` are the starts of all snippets, ``which`` tells the distinct one that each
+    is, and ``later`` whether a document of the block with a smaller id has it too.
+    """
+
+    keys: np.ndarray
+    ids: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+    which: np.ndarray
+    later: np.ndarray
+
+
+def _sent(block: tb.Block, shared: np.ndarray, length: int) -> _Snippets:
+    keys, starts, counts = _anchors(block, length)
+    _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
+    again = np.flatnonzero((shared | (times > 1))[which]) if len(keys) else np.zeros(0, int)
+    again = again[np.argsort(keys[again], kind="stable")]
+    keys, starts, counts = keys[again], starts[again], counts[again]
+    ids = block.ids[np.searchsorted(block.ends, starts, side="right") - 1]
+    first, least, which = _merged(block.data, keys, ids, starts, counts, length)
+    return _Snippets(keys[first], least, starts[first], counts[first], starts, which, ids > least[which])
+
+
 def _seen_before(keys: np.ndarray, ids: np.ndarray, counts: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
     """For every string of the snippets in ``text``, whether it is in a snippet of a document with a smaller id."""
     sizes = counts + length - 1
     starts = np.cumsum(sizes) - sizes
     # Equal snippets are one, which belongs to the smallest id.
-    content = scramble(range_hashes(byte_values(text), starts, starts + sizes, BYTE_BASE) + keys)
-    _, first, which = np.unique(content, return_index=True, return_inverse=True)
-    least = np.full(len(first), np.iinfo(np.int64).max)
-    np.minimum.at(least, which, ids)
+    first, least, which = _merged(text, keys, ids, starts, counts, length)
     seen = np.repeat(ids > least[which], counts)
 
     # Only snippets whose anchor has other surroundings too can have strings in common.
@@ -145,8 +185,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def send(batches):
         for row in tb.rows_of(batches):
             block = tb.read_block(row)
-            keys, starts, counts = _sent(block, tb.read_reply(row, "shared"), length)
-            ids = block.ids[np.searchsorted(block.ends, starts, side="right") - 1]
+            own = _sent(block, tb.read_reply(row, "shared"), length)
+            keys, ids, starts, counts = own.keys, own.ids, own.starts, own.counts
             owner, _ = tb.owners(keys, parts)
             cuts = list(tb.runs(owner))
             texts = [block.data[_ranges(starts[a:b], counts[a:b] + length - 1)] for a, b in cuts]
@@ -176,8 +216,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def remove(batches):
         for row in tb.rows_of(batches):
             block = tb.read_block(row)
-            _, starts, counts = _sent(block, tb.read_reply(row, "shared"), length)
-            hit = _ranges(starts, counts)[tb.read_reply(row)]
+            own = _sent(block, tb.read_reply(row, "shared"), length)
+            counts = own.counts[own.which]
+            replies = tb.read_reply(row)[_ranges((np.cumsum(own.counts) - own.counts)[own.which], counts)]
+            hit = _ranges(own.places, counts)[replies | np.repeat(own.later, counts)]
             edge = np.zeros(len(block.data) + 1, np.int32)
             edge[hit] += 1
             edge[hit + length] -= 1

@@ -3,12 +3,14 @@
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
-from postlens.llm import language_id, toxicity
+from postlens.llm import language_id, suffix_dedup, toxicity
 from postlens.llm.mixing import count_words, mix, mixed_texts
 from postlens.llm.ngram_join import join_similar
 from postlens.llm.suffix_dedup import remove_repeated_strings
+from postlens.llm.text_blocks import Block
 from postlens.llm.window_dedup import remove_repeated_windows
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, block int"
@@ -79,6 +81,17 @@ def test_repeated_strings(docs, length):
         assert (got[doc_id].n_bytes, len(got[doc_id].spans)) == (len(data), runs)
 
 
+def test_copies_in_a_block_are_sent_once():
+    # Made-up text: many copies of one passage, then a long run of one letter.
+    copies = [PASSAGE.encode()] * 500 + [b"a" * 20000]
+    ends = np.cumsum([0, *map(len, copies)])
+    block = Block(0, np.arange(501), ends, np.frombuffer(b"".join(copies), np.uint8))
+    sent = suffix_dedup._sent(block, np.array([False]), 50)
+    assert len(sent.keys) <= len(PASSAGE) + 50
+    assert set(sent.ids.tolist()) == {0, 500}
+    assert len(sent.places) > 10000
+
+
 @pytest.mark.parametrize(("words", "similarity"), [(4, 85), (5, 80), (1, 60)])
 def test_similar_sets(docs, words, similarity):
     sets = {}
