@@ -19,8 +19,14 @@ from postlens.llm.suffix_dedup import remove_repeated_strings
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language go on; those without any letter go. A missing lang is filled in."""
-    known = language_id.identify(docs, language_id.train(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
+    """Documents in a language go on; those without any letter go. A missing lang is filled in.
+
+    If no document has a lang, there is no language to learn: all with a letter go on, without one.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("doc_id").isNotNull() & language_id.has_letters(F.col("text")))
+    known = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     known = known.groupBy("doc_id").agg(F.min("lang_pred").alias("_lang"))
     return docs.join(known, "doc_id").withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
 

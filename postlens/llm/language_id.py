@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Longest context in bytes.
@@ -168,6 +168,11 @@ def code_lengths(model: Model, data: np.ndarray, ends: np.ndarray) -> np.ndarray
     return sums
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text can be in a language at all; a null text can't."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """The language of every whole text: doc_id, lang_pred, score, bits_per_byte.
 
@@ -178,8 +183,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     by name. Only doc_id and text are read; each row gets its own result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    padded = F.when(lettered, F.concat(F.lit(chr(_PAD) * model.order), F.col("text"))).cast("binary")
+    padded = F.when(has_letters(F.col("text")), F.concat(F.lit(chr(_PAD) * model.order), F.col("text"))).cast("binary")
     schema = "doc_id long, lang_pred string, score double, bits_per_byte double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
