@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. Its
 result is written and read again before the next. All but the last return the columns of
 ``documents``. Rows without a doc_id go in the first stage, as nothing can refer to them.
+There too, if several texts share a doc_id, one keeps it and each other gets a new one
+above all given, so that none takes another's place in later stages.
 """
 
 from __future__ import annotations
@@ -16,6 +18,17 @@ from postlens.llm.mixing import mix, mixed_texts
 from postlens.llm.ngram_join import join_similar
 from postlens.llm.scratch import written
 from postlens.llm.suffix_dedup import remove_repeated_strings
+from postlens.operators.ranking import rank_all
+
+
+def _new_ids(keyed: DataFrame) -> DataFrame:
+    """New ids for texts whose doc_id another text keeps: _key, _id. ``_key`` is a hash of doc_id and text."""
+    texts = written(keyed.select("doc_id", "_key").distinct(), "corpus_pipeline")
+    keepers = texts.groupBy("doc_id").agg(F.min("_key").alias("_keeper"), F.count("*").alias("n")).where("n > 1")
+    others = texts.join(keepers, "doc_id").where("_key <> _keeper").select("doc_id", "_key")
+    ranked = rank_all(others, [], [F.col("doc_id"), F.col("_key")])
+    last = texts.agg(F.max("doc_id").alias("last"))
+    return ranked.crossJoin(F.broadcast(last)).select("_key", (F.col("last") + F.col("rank")).alias("_id"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,17 +37,20 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     If no document has a lang, there is no language to learn: all with a letter go on, without one.
     """
     model = language_id.train(docs)
-    if not model.languages:
-        return docs.where(F.col("doc_id").isNotNull() & language_id.has_letters(F.col("text")))
-    known = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-    known = known.groupBy("doc_id").agg(F.min("lang_pred").alias("_lang"))
-    return docs.join(known, "doc_id").withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
+    keyed = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = language_id.identify(keyed.select(F.col("_key").alias("doc_id"), "text"), model)
+    known = found.groupBy(F.col("doc_id").alias("_key")).agg(F.min(F.nullif("lang_pred", F.lit(language_id.UNKNOWN))).alias("_lang"))
+    lettered = language_id.has_letters(F.col("text"))
+    rows = keyed.join(known.join(_new_ids(keyed.where(lettered)), "_key", "left"), "_key")
+    rows = rows.where(F.col("_lang").isNotNull() if model.languages else lettered)
+    return rows.withColumns({"doc_id": F.coalesce("_id", "doc_id"), "lang": F.coalesce("lang", "_lang")}).select(docs.columns)
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest doc_id stays."""
+    """Of each group of near-duplicates the document with the smallest doc_id stays, and one row of it."""
     groups = join_similar(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    firsts = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return firsts.dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,15 @@ def test_texts_stay_if_no_language_is_known(spark):
     kept = corpus_pipeline.identify_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
+
+
+def test_texts_that_share_an_id_all_stay(spark):
+    # Made-up texts: two under one id, one of them in repeated rows.
+    texts = ["the wind and the rain over the hills", "a quiet harbour with seven boats in it", "the old mill stands by the river"]
+    docs = table(spark, [(1, texts[0], "en"), (1, texts[1], "en"), (1, texts[1], "en"), (2, texts[2], None), (1, "12", "en")])
+    for stage in (corpus_pipeline.identify_languages, corpus_pipeline.drop_similar_documents, corpus_pipeline.remove_repeated_passages):
+        docs = stage(spark, docs, "").localCheckpoint()
+    rows = docs.collect()
+    assert sorted(r.text for r in rows) == sorted(texts)
+    assert sorted(r.doc_id for r in rows) == [1, 2, 3]
+    assert {r.lang for r in rows} == {"en"}
