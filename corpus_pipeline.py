@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import language_id
-from postlens.llm.byte_bpe import encode_texts, read_ranks
+from postlens.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from postlens.llm.mixing import mix, mixed_texts
 from postlens.llm.ngram_join import join_similar
 from postlens.llm.scratch import written
@@ -67,9 +67,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed_texts(docs, mix(docs)).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every text: doc_id, n_tokens, ids."""
-    return encode_texts(docs, read_ranks())
+def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of every text and the bytes they stand for: doc_id, n_tokens, ids, decoded."""
+    ranks = read_ranks()
+    return decode_tokens(encode_texts(docs, ranks), ranks)
 
 
 STAGES = [
@@ -77,7 +78,7 @@ STAGES = [
     ("n-gram Jaccard join", drop_similar_documents),
     ("suffix-array dedup", remove_repeated_passages),
     ("mixing sources to target weights", mix_sources),
-    ("byte-level BPE encoding", encode_documents),
+    ("byte-level BPE encoding and decoding", encode_and_decode),
 ]
 
 

@@ -27,3 +27,13 @@ def test_texts_that_share_an_id_all_stay(spark):
     assert sorted(r.text for r in rows) == sorted(texts)
     assert sorted(r.doc_id for r in rows) == [1, 2, 3]
     assert {r.lang for r in rows} == {"en"}
+
+
+def test_token_ids_are_decoded(spark):
+    # Made-up texts.
+    texts = {1: "It's  the wind", 2: "déjà vu 中文", 3: ""}
+    docs = table(spark, [(i, text, "en") for i, text in texts.items()])
+    name, stage = corpus_pipeline.STAGES[-1]
+    rows = stage(spark, docs, "").collect()
+    assert "decoding" in name
+    assert {r.doc_id: r.decoded.decode() for r in rows} == texts
