@@ -70,7 +70,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every text and the bytes they stand for: doc_id, n_tokens, ids, decoded."""
     ranks = read_ranks()
-    return decode_tokens(encode_texts(docs, ranks), ranks)
+    # Written in between, as workers for both at once would need twice the memory.
+    return decode_tokens(written(encode_texts(docs, ranks), "corpus_pipeline"), ranks)
 
 
 STAGES = [
