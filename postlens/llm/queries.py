@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from postlens.llm.exact_dedup import find_copies
 from postlens.llm.language_id import identify
 from postlens.llm.language_id import train as train_languages
 from postlens.llm.mixing import mix
@@ -81,3 +82,9 @@ def nearest_vectors_found(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products with all others for each fiftieth embedding."""
     embeddings = _table(spark, folder, "embeddings")
     return nearest_vectors(embeddings, embeddings.where("vec_id % 50 = 0"))
+
+
+def copies_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are exact copies of one with a larger doc_id."""
+    out = find_copies(_table(spark, folder, "documents"))
+    return out.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
