@@ -11,9 +11,11 @@ from postlens.llm.language_id import identify
 from postlens.llm.language_id import train as train_languages
 from postlens.llm.mixing import mix
 from postlens.llm.ngram_join import join_similar
+from postlens.llm.scratch import written
 from postlens.llm.suffix_dedup import remove_repeated_strings
 from postlens.llm.toxicity import score_toxicity
 from postlens.llm.toxicity import train as train_toxicity
+from postlens.llm.vector_codes import codebook_digest, compress_vectors
 from postlens.llm.vector_dedup import link_vectors
 from postlens.llm.vector_search import nearest_vectors
 from postlens.llm.window_dedup import remove_repeated_windows
@@ -88,3 +90,12 @@ def copies_found(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are exact copies of one with a larger doc_id."""
     out = find_copies(_table(spark, folder, "documents"))
     return out.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def vectors_compressed(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for each embedding, with its error and that of all with its label."""
+    codes, books = compress_vectors(_table(spark, folder, "embeddings"))
+    # Written before the join, so that Spark can divide a label with very many rows.
+    by_label = written(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "vector_codes").withColumnRenamed("label", "other")
+    rows = codes.join(by_label, F.col("label").eqNullSafe(F.col("other")))
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
