@@ -11,6 +11,7 @@ from postlens.llm.language_id import identify
 from postlens.llm.language_id import train as train_languages
 from postlens.llm.mixing import mix
 from postlens.llm.ngram_join import join_similar
+from postlens.llm.phrases import find_collocations
 from postlens.llm.scratch import written
 from postlens.llm.suffix_dedup import remove_repeated_strings
 from postlens.llm.toxicity import score_toxicity
@@ -99,3 +100,8 @@ def vectors_compressed(spark: SparkSession, folder: str) -> DataFrame:
     by_label = written(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "vector_codes").withColumnRenamed("label", "other")
     rows = codes.join(by_label, F.col("label").eqNullSafe(F.col("other")))
     return rows.select("vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def collocations_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most strongly."""
+    return find_collocations(_table(spark, folder, "documents"))
