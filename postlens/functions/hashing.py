@@ -31,10 +31,14 @@ def word_bucket(word: Column | str, width: int | Column) -> Column:
     return F.pmod(F.hash(_col(word)), w).cast("int")
 
 
+def id_digest_text(post_id: Column | str, seed: int = 5) -> Column:
+    """The MD5 digest of ``'<seed>:<post_id>'`` as 32 lower-case hexadecimal digits."""
+    return F.md5(F.concat(F.lit(f"{int(seed)}:"), _col(post_id).cast("string")))
+
+
 def id_digest(post_id: Column | str, seed: int = 5) -> Column:
     """The first eight hexadecimal digits of a post id's seeded MD5 digest, as an unsigned integer."""
-    digest = F.md5(F.concat(F.lit(f"{int(seed)}:"), _col(post_id).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(id_digest_text(post_id, seed), 1, 8), 16, 10).cast("bigint")
 
 
 def split_side(post_id: Column | str, seed: int = 5, train_percent: int = TRAIN_PERCENT) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions import labels
 from postlens.functions.text import DUCKDB_WS
-from postlens.operators import clean, posts
+from postlens.operators import clean, posts, sampling
 from postlens.plans.text_queries import labeled_posts
 from postlens.session import new_output_dir
 from postlens.sources.tables import LABELED_POSTS, UNLABELED_POSTS, read_table
@@ -47,6 +47,12 @@ def label_validation(spark: SparkSession, folder: str, quarantine_dir: str | Non
     return posts.label_validation(raw)
 
 
+def balanced_sample(spark: SparkSession, folder: str, k: int | None = None, seed: int = 5) -> DataFrame:
+    """A training sample with equally many distinct posts of both labels, the same on every run."""
+    labeled = clean.labeled_only(read_table(spark, folder, LABELED_POSTS).select("post_id", "target"))
+    return sampling.balanced_sample(labeled, k, seed)
+
+
 def labeled_text_overlap(spark: SparkSession, folder: str) -> DataFrame:
     unlabeled = clean.clean_posts(read_table(spark, folder, UNLABELED_POSTS))
     return posts.labeled_text_overlap(labeled_posts(spark, folder), unlabeled)
@@ -55,6 +61,12 @@ def labeled_text_overlap(spark: SparkSession, folder: str) -> DataFrame:
 # SQL over the same tables (DuckDB) that states what the queries above return.
 _LP = clean.duckdb_labeled_ctes("lp")
 
+BALANCED_SAMPLE_SQL = (
+    f"WITH c AS (SELECT DISTINCT {labels.duckdb_read_label('target')} AS label, post_id FROM labeled_posts), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY md5('5:' || post_id)) AS place FROM c WHERE label IN (0, 1)) "
+    "SELECT label, post_id FROM r WHERE place <= (SELECT least(count_if(label = 0), count_if(label = 1)) FROM r)"
+)
+
 DISTINCT_POSTS_SQL = "SELECT DISTINCT post_id, keyword, location, text, target FROM labeled_posts"
 
 REPEATED_POST_IDS_SQL = (
