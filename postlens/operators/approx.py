@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.clean import explode_words
@@ -19,6 +19,8 @@ from postlens.operators.words import _two_classes
 
 DEFAULT_RSD = 0.01
 DEFAULT_TRACKED = 10_000
+#: log2 of the entries of a stored sketch; 2**14 give a relative standard deviation of about 0.8%.
+SKETCH_SIZE = 14
 
 
 def approx_vocabulary_size(labeled: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
@@ -43,3 +45,20 @@ def approx_top_words(labeled: DataFrame, k: int = 50, tracked: int = DEFAULT_TRA
     words = explode_words(labeled, F.col("label").alias("target"))
     top = words.groupBy("target").agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
     return top.select("target", F.inline("top").alias("word", "n"))
+
+
+def word_sketches(files: DataFrame, records: DataFrame) -> DataFrame:
+    """A summary of the distinct words of each file: file_name, words (null without any)."""
+    words = explode_words(records, "file_name").groupBy("file_name").agg(F.hll_sketch_agg("word", SKETCH_SIZE).alias("words"))
+    return files.select("file_name").distinct().join(words, "file_name", "left")
+
+
+def vocabulary_growth(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct words of each file and all before it by name: file_name, n_words.
+
+    A word in several files counts once, as does a file that is there twice. Only the sketches,
+    one row for each file, are read.
+    """
+    upto = Window.orderBy("file_name").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = sketches.select("file_name", F.hll_union_agg("words").over(upto).alias("all"))
+    return merged.select("file_name", F.coalesce(F.hll_sketch_estimate("all"), F.lit(0)).cast("bigint").alias("n_words")).distinct()

@@ -139,7 +139,9 @@ def fit_naive_bayes(train: DataFrame, smoothing: float = 10.0):
 
 def score_naive_bayes(model, rows: DataFrame) -> DataFrame:
     """Append ``score_0``, ``score_1`` and ``prediction`` (1 only when class 1 scores strictly higher;
-    a NaN score counts as undefined, so two undefined scores give 0)."""
+    a NaN score counts as undefined, so two undefined scores give 0).
+
+    ``incident_score``, which every model's scorer appends, is higher for a likelier incident."""
     out = model.setPredictionCol("_nb_pred").setProbabilityCol("_nb_prob").setRawPredictionCol("_nb_raw").transform(rows)
     raw = vector_to_array("_nb_raw")
     s0, s1 = raw[0], raw[1]
@@ -147,6 +149,7 @@ def score_naive_bayes(model, rows: DataFrame) -> DataFrame:
     return (
         out.withColumn("score_0", s0)
         .withColumn("score_1", s1)
+        .withColumn("incident_score", s1 - s0)
         .withColumn("prediction", pred.cast("int"))
         .drop("_nb_pred", "_nb_prob", "_nb_raw")
     )
@@ -206,6 +209,7 @@ def fit_linear_svc(
 
 def score_linear_svc(model, rows: DataFrame) -> DataFrame:
     out = model.setPredictionCol("_svc_pred").setRawPredictionCol("_svc_raw").transform(rows)
+    out = out.withColumn("incident_score", vector_to_array("_svc_raw")[1])
     return out.withColumn("prediction", F.col("_svc_pred").cast("int")).drop("_svc_pred", "_svc_raw")
 
 
@@ -252,6 +256,9 @@ def score_random_forest(model, indexers: ForestIndexers, indexed_rows: DataFrame
     )
     decode = IndexToString(inputCol="_rf_idx", outputCol="predicted_label", labels=indexers.labels.labels)
     out = decode.transform(out)
+    known = indexers.labels.labels
+    score = vector_to_array("_rf_prob")[known.index("1")] if "1" in known else F.lit(0.0)
+    out = out.withColumn("incident_score", score)
     return out.withColumn("prediction", F.col("predicted_label").cast("int")).drop("_rf_idx", "_rf_prob", "_rf_raw")
 
 

@@ -63,3 +63,20 @@ def rank_all(
     return ranked.withColumn(
         rank_col, (F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1).cast("bigint")
     ).drop("_part", "_pos", "_first", "_offset")
+
+
+def running_sums(df: DataFrame, groups: Sequence[str], order_cols: Sequence[Column], values: Sequence[str]) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its sum over the group's rows up to and with this one.
+
+    No two rows of a group may be equal in ``order_cols``. As in ``rank_all``, the rows are
+    range-partitioned, and a table with one row for each partition and group adds what lies before.
+    """
+    checkpoint_root(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, *groups, *order_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    upto = Window.partitionBy("_part", *groups).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_part", *groups).agg(*[F.sum(v).alias(v) for v in values])
+    offsets = totals.select("_part", *groups, *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_{v}") for v in values])
+    inside = placed.withColumns({v: F.sum(v).over(upto) for v in values}).join(offsets, ["_part", *groups])
+    return inside.withColumns({v: F.col(v) + F.col(f"_{v}") for v in values}).select(df.columns)

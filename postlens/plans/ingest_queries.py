@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.session import new_output_dir
 from postlens.sources import lines as ln
+from postlens.sources.records import LABELED, UNLABELED, RecordType, parse_records
 from postlens.sources.tables import POST_LINES, UNLABELED_LINES, read_table
 
 
@@ -45,6 +48,21 @@ def typed_post_ingest(spark: SparkSession, folder: str, out_dir: str | None = No
     return posts.unionByName(refused)
 
 
+def typed_ingest_by_record_type(
+    spark: SparkSession, folder: str, types: Sequence[RecordType] = (LABELED, UNLABELED), out_dir: str | None = None
+) -> DataFrame:
+    """The lines of all delivered files, each parsed by its file's record type.
+
+    Rejected lines are written with their text and reason to ``<out>/rejected``.
+    """
+    out = out_dir or new_output_dir(spark, "typed_ingest_by_record_type")
+    columns = ["file_name", "line_no", "line"]
+    lines = read_table(spark, folder, POST_LINES).select(columns).union(read_table(spark, folder, UNLABELED_LINES).select(columns))
+    parsed = parse_records(lines, types)
+    parsed.where(~F.col("ok")).select(*columns, "record_type", "reason").write.parquet(f"{out}/rejected")
+    return parsed.drop("line", "reason").select("file_name", "line_no", "record_type", "ok", *parsed.columns[6:])
+
+
 def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     lines = _lines(spark, folder)
     return ln.reject_summary(ln.typed_ingest(lines), lines)
@@ -95,6 +113,20 @@ _TYPED = (
     "CASE WHEN ok THEN TRY_CAST(p[5] AS INTEGER) = 1 END AS target FROM tp)"
 )
 
+_ALL_PIECES = _PIECES.replace(
+    "FROM post_lines", "FROM (SELECT file_name, line_no, line FROM post_lines UNION ALL SELECT file_name, line_no, line FROM unlabeled_lines)"
+)
+
+TYPED_INGEST_BY_RECORD_TYPE_SQL = (
+    f"WITH {_ALL_PIECES},\n"
+    "t AS (SELECT *, starts_with(file_name, 'train/') AS labeled FROM pp WHERE line_no <> 1),\n"
+    f"o AS (SELECT *, coalesce({_int_ok('p[1]')}, false) AND CASE WHEN labeled THEN len(p) >= 5 AND coalesce({_int_ok('p[5]')}, false) "
+    "ELSE len(p) >= 4 END AS ok FROM t)\n"
+    "SELECT file_name, line_no::INTEGER AS line_no, CASE WHEN labeled THEN 'labeled' ELSE 'unlabeled' END AS record_type, ok, "
+    "CASE WHEN ok THEN TRY_CAST(p[1] AS INTEGER) END AS id, CASE WHEN ok THEN p[2] END AS keyword, CASE WHEN ok THEN p[3] END AS location, "
+    "CASE WHEN ok THEN p[4] END AS text, CASE WHEN ok AND labeled THEN TRY_CAST(p[5] AS INTEGER) = 1 END AS target FROM o"
+)
+
 TYPED_POST_INGEST_SQL = f"WITH {_TYPED}\nSELECT * FROM typed"
 
 INGEST_REJECT_SUMMARY_SQL = (

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.functions import labels
 from postlens.functions.text import DUCKDB_WS
-from postlens.operators import clean, posts, sampling
+from postlens.operators import clean, posts, sampling, spelling
 from postlens.plans.text_queries import labeled_posts
 from postlens.session import new_output_dir
 from postlens.sources.tables import LABELED_POSTS, UNLABELED_POSTS, read_table
@@ -53,6 +54,18 @@ def balanced_sample(spark: SparkSession, folder: str, k: int | None = None, seed
     return sampling.balanced_sample(labeled, k, seed)
 
 
+def spelling_variants(spark: SparkSession, folder: str, of: str = "words") -> DataFrame:
+    """Pairs of the labeled posts' words, or with ``of="keywords"`` of their keywords, that differ in one character."""
+    if of not in ("words", "keywords"):
+        raise ValueError("of must be 'words' or 'keywords'")
+    if of == "words":
+        terms = clean.explode_words(labeled_posts(spark, folder)).withColumnRenamed("word", "term")
+    else:
+        terms = clean.labeled_only(read_table(spark, folder, LABELED_POSTS)).select(F.col("keyword").alias("term")).where("term is not null")
+    # Read twice for every kind of pair.
+    return spelling.spelling_variants(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True))
+
+
 def labeled_text_overlap(spark: SparkSession, folder: str) -> DataFrame:
     unlabeled = clean.clean_posts(read_table(spark, folder, UNLABELED_POSTS))
     return posts.labeled_text_overlap(labeled_posts(spark, folder), unlabeled)
@@ -67,6 +80,12 @@ BALANCED_SAMPLE_SQL = (
     "SELECT label, post_id FROM r WHERE place <= (SELECT least(count_if(label = 0), count_if(label = 1)) FROM r)"
 )
 
+SPELLING_VARIANTS_SQL = (
+    f"WITH {_LP}, w AS (SELECT word, count(*) AS n FROM (SELECT unnest(filtered_words) AS word FROM lp) GROUP BY word)\n"
+    "SELECT a.word, b.word AS variant, a.n AS n_word, b.n AS n_variant FROM w a JOIN w b "
+    "ON (a.n > b.n OR (a.n = b.n AND a.word < b.word)) AND abs(len(a.word) - len(b.word)) <= 1 AND levenshtein(a.word, b.word) = 1"
+)
+
 DISTINCT_POSTS_SQL = "SELECT DISTINCT post_id, keyword, location, text, target FROM labeled_posts"
 
 REPEATED_POST_IDS_SQL = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import clean, features, models
 from postlens.operators import requests as rq
+from postlens.operators.posts import append_probes
 from postlens.plans.feature_queries import _feature_ctes
 from postlens.plans.model_queries import SETTING_TYPES, corpus, fit_cost, longest_first
 from postlens.plans.text_queries import labeled_posts
@@ -59,6 +60,34 @@ def featurize_requests(spark: SparkSession, folder: str) -> DataFrame:
     return features.tf_idf(tf, idf).select("request_id", "bucket", "weight")
 
 
+def classify_texts(
+    spark: SparkSession, folder: str, model_name: str = models.NAIVE_BAYES, settings: dict | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """A verdict on each accepted request's text by one model: request_id, prediction, verdict, accuracy.
+
+    The texts join the labeled posts as probes, so that width and IDF are fitted on both, and
+    leave them before training. ``accuracy`` is that of the model on the hold-out posts. The
+    seconds spent on training and on scoring are written to ``<out>/times``.
+    """
+    models.check_model_name(model_name)
+    out = out_dir or new_output_dir(spark, "classify_texts")
+    requests = rq.distinct_requests(_requests(spark, folder)).where(rq.text_accepted())
+    probes = clean.clean_posts(requests.select(F.col("request_id").alias("post_id"), "text")).withColumn("is_probe", F.lit(True))
+    corpus_posts = features.with_split(labeled_posts(spark, folder)).select("post_id", "label", "side", "filtered_words")
+    joined = append_probes(corpus_posts, probes.select("post_id", "is_probe", "filtered_words"))
+    c = models.prepare_corpus(joined.withColumn("side", F.when(F.col("is_probe"), F.lit("probe")).otherwise(F.col("side"))))
+    scorer, tested, training = models.train_and_score(c, model_name, settings)
+    accuracy = models.accuracy(tested).first()["accuracy"]
+    began = time.time()
+    scored = scorer(c.rows.where(F.col("side") == "probe")).select(F.col("post_id").alias("request_id"), "prediction")
+    scored.write.parquet(f"{out}/predictions")
+    # One row.
+    spark.createDataFrame([(model_name, training, time.time() - began)], "model string, training_s double, scoring_s double").write.parquet(f"{out}/times")
+    c.release()
+    done = spark.read.parquet(f"{out}/predictions")
+    return done.select("request_id", "prediction", models.verdict("prediction").alias("verdict"), F.lit(accuracy).cast("double").alias("accuracy"))
+
+
 def _typed(setting: dict) -> dict:
     return {k: SETTING_TYPES[k](v) for k, v in setting.items() if v is not None}
 

@@ -13,6 +13,7 @@ TABLES = (
     "labeled_posts",
     "unlabeled_posts",
     "post_lines",
+    "unlabeled_lines",
     "score_requests",
     "param_choices",
 )

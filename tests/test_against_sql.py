@@ -39,6 +39,8 @@ CASES = [
     (pq.keyword_normalized_balance, pq.KEYWORD_NORMALIZED_BALANCE_SQL),
     (pq.label_validation, pq.LABEL_VALIDATION_SQL),
     (pq.labeled_text_overlap, pq.LABELED_TEXT_OVERLAP_SQL),
+    (pq.balanced_sample, pq.BALANCED_SAMPLE_SQL),
+    (pq.spelling_variants, pq.SPELLING_VARIANTS_SQL),
     (fq.feature_width, fq.FEATURE_WIDTH_SQL),
     (fq.hashing_tf, fq.HASHING_TF_SQL),
     (fq.idf_fit, fq.IDF_FIT_SQL),
@@ -56,6 +58,7 @@ CASES = [
     (rq.distinct_request_settings, rq.DISTINCT_REQUEST_SETTINGS_SQL),
     (rq.featurize_requests, rq.FEATURIZE_REQUESTS_SQL),
     (iq.typed_post_ingest, iq.TYPED_POST_INGEST_SQL),
+    (iq.typed_ingest_by_record_type, iq.TYPED_INGEST_BY_RECORD_TYPE_SQL),
     (iq.ingest_reject_summary, iq.INGEST_REJECT_SUMMARY_SQL),
     (iq.select_by_position, iq.SELECT_BY_POSITION_SQL),
     (sq.streaming_class_counts, w.CLASS_COUNTS_SQL),
@@ -63,6 +66,7 @@ CASES = [
     (sq.streaming_top_words, w.STREAMING_TOP_WORDS_SQL),
     (sq.streaming_line_ingest, iq.TYPED_POST_INGEST_SQL),
     (sq.streaming_request_scoring, sq.STREAMING_REQUEST_SCORING_SQL),
+    (sq.streaming_word_bursts, sq.STREAMING_WORD_BURSTS_SQL),
     (sq.streaming_incident_rate, sq.STREAMING_INCIDENT_RATE_SQL),
 ]
 

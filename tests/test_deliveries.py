@@ -1,11 +1,13 @@
 """Merging delivered records and judging locations, on invented records."""
 
+import itertools
 import random
 
 import pytest
 
 from postlens.operators import deliveries
 from postlens.operators.posts import normalized_keyword
+from postlens.plans.delivery_queries import delivery_vocabulary_growth
 
 RECORDS = "file_name string, line_no int, id string, keyword string, location string, text string, target string"
 # Invented records: ids 7 and +07 are the same, the later file wins, and bad records never do.
@@ -52,3 +54,47 @@ def test_keyword_spellings_count_together(spark):
     spellings = ["Forest fire", " forest%20fire\n", "%20FOREST FIRE%20"]
     rows = spark.createDataFrame([(k,) for k in spellings], "keyword string")
     assert {r[0] for r in rows.select(normalized_keyword("keyword")).collect()} == {"forest fire"}
+
+
+def test_changes_between_files(spark):
+    # Invented records, some repeated, in three files of which one is empty.
+    a, b, c = ("1", "fire", None, "x", "1"), ("1", "fire", "", "x", "1"), ("2", None, None, None, "0")
+    loaded = [("train/a", *a)] * 3 + [("train/a", *b)] + [("train/b", *a)] + [("train/b", *c)] * 2
+    files = spark.createDataFrame([("train/c",), ("train/a",), ("train/b",), ("train/b",)], "file_name string")
+    records = spark.createDataFrame(loaded, "file_name string, id string, keyword string, location string, text string, target string")
+    rows = {(r.file_name, r.previous_file, tuple(r)[2:7]): tuple(r)[7:] for r in deliveries.changes_between_files(files, records).collect()}
+    assert rows == {
+        ("train/b", "train/a", a): (0, 2, 1),
+        ("train/b", "train/a", b): (0, 1, 0),
+        ("train/b", "train/a", c): (2, 0, 0),
+        ("train/c", "train/b", a): (0, 1, 0),
+        ("train/c", "train/b", c): (0, 2, 0),
+    }
+    assert deliveries.changes_between_files(files.limit(0), records).count() == 0
+
+
+def test_cube_of_incident_shares(spark):
+    rows = deliveries.incident_share_cube(spark.createDataFrame(LOADED, RECORDS)).collect()
+    used = [(normal, "usable" if place == "Oslo" else "empty", name, int(target)) for name, _, _, normal, place, _, target in LOADED if target.strip() in ("0", "1", "01")]
+    want = {}
+    for keyword, kind, name, target in used:
+        for by in itertools.product((0, 1), repeat=3):
+            group = (*[v if on else None for v, on in zip((keyword, kind, name), by, strict=True)], *map(bool, by))
+            n, ones = want.get(group, (0, 0))
+            want[group] = n + 1, ones + target
+    assert {tuple(r)[:6]: (r.n_posts, r.n_label_1) for r in rows} == want
+    assert all(r.share_1 == r.n_label_1 / r.n_posts for r in rows)
+    assert deliveries.incident_share_cube(spark.createDataFrame([], RECORDS)).count() == 0
+
+
+def test_vocabulary_grows_without_reading_old_files(spark, tmp_path):
+    lines = [("train/a", 1, "id,keyword,location,text,target"), *[("train/a", i + 2, f"{i},k,l,word{i} fire,1") for i in range(900)]]
+    more = [("train/b", 1, "id,keyword,location,text,target"), ("train/c", 1, "h"), *[("train/c", i + 2, f"{i},k,l,word{i + 500} fire,1") for i in range(900)]]
+    store, schema = str(tmp_path / "store"), "file_name string, line_no int, line string"
+    for folder, rows in (("one", lines), ("two", more)):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / folder / "post_lines.parquet"))
+        # The second folder lacks the first file, whose words are known from the store.
+        got = {r.file_name: r.n_words for r in delivery_vocabulary_growth(spark, str(tmp_path / folder), store).collect()}
+    assert got["train/a"] == got["train/b"] == pytest.approx(901, rel=0.05)
+    assert got["train/c"] == pytest.approx(1401, rel=0.05)
+    assert {r.file_name: r.n_words for r in delivery_vocabulary_growth(spark, str(tmp_path / "two"), store).collect()} == got
