@@ -14,14 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.hashing import LOWER, scramble
+from postlens.llm.hashing import BYTE_BASE, LOWER, byte_values, range_hashes, scramble
 from postlens.llm.scratch import written
-from postlens.llm.text_blocks import compress, expand, rows_of
-from postlens.operators.ranking import rank_all, top_k
+from postlens.llm.text_blocks import compress, expand, owners, rows_of, runs
+from postlens.operators.ranking import top_k
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -34,8 +35,17 @@ _KIND = np.zeros(256, np.uint8)
 _KIND[[0x20, 0x09]] = 1
 _KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _BLOCKS = "block long, lang string, words array<string>, counts array<long>, n int, codes binary"
+_ANSWERS = "block long, part int, ids array<int>, lang string, id long, word string, f long"
+
+
+def _rows(shape: str, n: int, **columns: pa.Array) -> pa.RecordBatch:
+    """``n`` rows with the given columns; the others of ``shape`` are null."""
+    kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
+    fields = dict(field.split() for field in shape.split(", "))
+    filled = [columns[name] if name in columns else pa.nulls(n, kinds[kind]) for name, kind in fields.items()]
+    return pa.RecordBatch.from_arrays([c.cast(k) for c, k in zip(filled, (kinds[k] for k in fields.values()), strict=True)], list(fields))
 
 
 def _pack(columns: np.ndarray) -> bytes:
@@ -48,8 +58,14 @@ def _unpack(data: bytes, n: int, dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(expand(data, n * width), np.uint8).reshape(width, -1).T).view(dtype).ravel()
 
 
+def _word_hashes(words: pa.StringArray) -> np.ndarray:
+    """A hash of each word, which only says where it is counted."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    return range_hashes(byte_values(np.frombuffer(words.buffers()[2] or b"", np.uint8)), ends[:-1], ends[1:], BYTE_BASE)
+
+
 def _numbered(texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray]:
-    """The distinct words of the texts, and all words by their number from 1, with 0 between pieces."""
+    """The distinct words of the texts by hash, and all words by their number from 1, with 0 between pieces."""
     data = LOWER[np.frombuffer(b"\n".join(texts), np.uint8)]
     kind = _KIND[data]
     inside = kind == 0
@@ -60,8 +76,11 @@ def _numbered(texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray]:
     piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
     new = np.cumsum(np.diff(piece, prepend=piece[:1]) > 0)
     codes = np.zeros(len(starts) + (int(new[-1]) if len(new) else 0), np.int32)
-    codes[np.arange(len(starts)) + new] = np.asarray(words.indices) + 1
-    return words.dictionary, codes
+    order = np.argsort(_word_hashes(words.dictionary))
+    number = np.empty(len(order), np.int32)
+    number[order] = np.arange(1, len(order) + 1)
+    codes[np.arange(len(starts)) + new] = number[np.asarray(words.indices)]
+    return words.dictionary.take(pa.array(order)), codes
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,6 +104,50 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     number += 1
 
 
+def _number_words(blocks: DataFrame, least: int, parts: int) -> DataFrame:
+    """Give every word with ``least`` occurrences or more in its language a number of its own.
+
+    Each block sends its distinct words and their counts to the parts that own them. The
+    owner adds up and answers with the numbers, 0 for rarer words (block, part, ids). It also
+    returns one row for each frequent word (lang, id, word, f).
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                words, counts = batch.column(2)[i].values, batch.column(3)[i].values
+                cuts = list(runs(owners(_word_hashes(words), parts)[0]))
+                part = owners(_word_hashes(words.take(pa.array([a for a, _ in cuts]))), parts)[0]
+                ends = pa.array([0, *(b for _, b in cuts)], pa.int32())
+                same = [pa.array([batch.column(k)[i].as_py()] * len(cuts), batch.column(k).type) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part), *same, pa.ListArray.from_arrays(ends, words), pa.ListArray.from_arrays(ends, counts)], ["part", "block", "lang", "words", "counts"]
+                )
+
+    def answer(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table, last = table.combine_chunks(), 0
+        part = table["part"][0].as_py()
+        for lang in pc.unique(table["lang"]):
+            own = table.filter(pc.equal(table["lang"], lang)).combine_chunks()
+            words = pc.list_flatten(own["words"]).combine_chunks().dictionary_encode()
+            index = np.asarray(words.indices)
+            totals = np.bincount(index, np.asarray(pc.list_flatten(own["counts"])), minlength=len(words.dictionary)).astype(np.int64)
+            frequent = totals >= least
+            ids = np.where(frequent, (last + np.cumsum(frequent)) * parts + part, 0)
+            last += int(frequent.sum())
+            if last * parts + part >> 32:
+                raise ValueError("more frequent words than 32 bits can number")
+            ends = np.r_[0, np.cumsum(np.asarray(pc.list_value_length(own["words"])))].astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids[index].astype(np.uint32).view(np.int32)))
+            yield _rows(_ANSWERS, own.num_rows, block=own["block"].combine_chunks(), part=own["part"].combine_chunks(), ids=lists)
+            at = np.flatnonzero(frequent)
+            word = words.dictionary.take(pa.array(at))
+            yield _rows(_ANSWERS, len(at), lang=pa.array([lang.as_py()] * len(at), pa.string()), id=pa.array(ids[at]), word=word, f=pa.array(totals[at]))
+
+    sent = blocks.select("block", "lang", "words", "counts").mapInArrow(send, "part int, block long, lang string, words array<string>, counts array<long>")
+    return sent.groupBy("part").applyInArrow(lambda table: pa.Table.from_batches(answer(table)), _ANSWERS)
+
+
 class Prefixes:
     """Prefixes with too many occurrences, which one more word divides, and their counts.
 
@@ -138,8 +201,7 @@ def _merged(suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _suffixes(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """The distinct suffixes of a block, cut off at the longest phrase, at a piece's end and before rare words."""
-    known = np.zeros(row["n_words"] + 1, np.uint32)
-    known[np.array(row["places"]) + 1] = row["ids"]
+    known = np.concatenate([[0], row["ids"]]).astype(np.int32).view(np.uint32)
     codes = np.concatenate([known[_unpack(row["codes"], row["n"], np.int32)], np.zeros(LONGEST, np.uint32)])
     at = np.flatnonzero(codes)
     own = np.zeros((LONGEST, len(at)), np.uint32)
@@ -208,21 +270,16 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, budget: int = BUDGE
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
     blocks = written(texts.mapInArrow(_word_blocks, _BLOCKS), "phrases")
-    every = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f"))
-    every = written(every, "phrases")
-    totals = every.groupBy("lang").agg(F.sum("f").alias("n"))
-    frequent = rank_all(every.where(F.col("f") >= least), [], [F.col("lang"), F.col("word")], "id")
-    words = written(frequent.join(totals, "lang").select("lang", "id", "word", "f", "n"), "phrases")
-
-    places = blocks.select("block", "lang", F.posexplode("words").alias("place", "word")).join(words.select("lang", "word", "id"), ["lang", "word"])
-    # As many as a block has distinct words.
-    found = places.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("found"))
-    found = written(found.select("block", F.col("found.place").alias("places"), F.col("found.id").alias("ids")), "phrases")
-    coded = blocks.select("block", "lang", "n", "codes", F.size("words").alias("n_words")).join(found, "block")
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = written(_number_words(blocks, least, spread), "phrases")
+    totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
+    words = written(numbered.where("id is not null").join(totals, "lang").select("lang", "id", "word", "f", "n"), "phrases")
+    # As many numbers as a block has distinct words.
+    ids = numbered.where("block is not null").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("found"))
+    coded = written(blocks.select("block", "lang", "n", "codes").join(ids.select("block", F.flatten("found.ids").alias("ids")), "block"), "phrases")
 
     # One row for each language.
     sizes = {r.lang: r.n for r in words.groupBy("lang").agg(F.sum("f").alias("n")).collect()}
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     budget = max(min(budget, sum(sizes.values()) // spread), 1)
     prefixes = Prefixes()
     # At most one word for each ``budget`` words of the corpus.
@@ -242,7 +299,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, budget: int = BUDGE
             mixed = np.zeros(own.shape[1], np.uint64)
             for k in range(LONGEST):
                 mixed = np.where(length > k, scramble(mixed * np.uint64(31) + own[k] + np.uint64(1)), mixed)
-            group = (mixed % np.uint64(-(-sizes[row["lang"]] // budget))).astype(np.int64)
+            group = (mixed % np.uint64(max(-(-sizes.get(row["lang"], 0) // budget), 1))).astype(np.int64)
             order = np.argsort(group, kind="stable")
             cuts = np.flatnonzero(np.diff(group[order])) + 1
             for part in np.split(order, cuts):
