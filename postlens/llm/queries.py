@@ -72,7 +72,7 @@ def toxicity_scored(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learnt from the labelled documents that are not held out."""
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    out = score_toxicity(docs, train_toxicity(docs.select("doc_id", "text").where(~_held_out()).join(labels, "doc_id")))
+    out = score_toxicity(docs, train_toxicity(docs.where(~_held_out()), labels))
     return out.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.hashing import scramble
+from postlens.llm.scratch import written
+from postlens.operators.sampling import lowest_digests
 
 #: Characters of an n-gram, and hash buckets that n-grams fall into (a power of two).
 LENGTH = 5
@@ -68,25 +70,29 @@ def _groups(texts: pa.Array) -> Iterator[list[str]]:
         yield group
 
 
-def train(labelled: DataFrame, length: int = LENGTH, buckets: int = BUCKETS, texts_per_class: int = TEXTS_PER_CLASS) -> Model:
-    """Learn from ``labelled`` (doc_id, text, toxic), at most ``texts_per_class`` whole texts with toxic 1 and as many with 0.
+def train(
+    docs: DataFrame, labels: DataFrame | None = None, length: int = LENGTH, buckets: int = BUCKETS, texts_per_class: int = TEXTS_PER_CLASS
+) -> Model:
+    """Learn from at most ``texts_per_class`` whole texts with toxic 1 and as many with 0.
 
-    The texts are chosen by a hash of doc_id; rows with another or no label, or without a
-    text, teach nothing. Without texts of both classes every text gets the share of toxic
-    ones, or one half without any.
+    ``labels`` (doc_id, toxic) says which texts are toxic; by default ``docs`` has that
+    column itself. The texts are chosen by a digest of doc_id before any is read; rows with
+    another or no label, or without a text, teach nothing. Without texts of both classes every
+    text gets the share of toxic ones, or one half without any.
     """
-    usable = labelled.where("toxic in (0, 1) and text is not null")
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "toxic", F.row_number().over(first).alias("place")).where(F.col("place") <= texts_per_class)
+    marks = (docs if labels is None else labels).where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    texts = docs.where("text is not null").select("doc_id", "text")
+    ids = marks.join(texts.select("doc_id"), "doc_id", "left_semi").withColumn("digest", F.md5(F.col("doc_id").cast("string")))
+    chosen = lowest_digests(written(ids, "toxicity"), "toxic", "digest", texts_per_class)
     # At most texts_per_class rows of two short columns for each class.
-    sample = usable.join(F.broadcast(chosen.select("doc_id", "toxic").distinct()), ["doc_id", "toxic"], "left_semi")
+    sample = texts.join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(_buckets([text.as_py()], length, buckets)[0]).astype(np.int32) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["toxic", "found"])
 
-    rows = _lowered(sample, F.col("toxic").cast("int").alias("toxic")).mapInArrow(present, "toxic int, found array<int>").toArrow()
+    rows = _lowered(sample, "toxic").mapInArrow(present, "toxic int, found array<int>").toArrow()
     return _fit(np.asarray(rows["toxic"]), rows["found"].combine_chunks(), length, buckets)
 
 
