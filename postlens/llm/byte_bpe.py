@@ -12,7 +12,6 @@ old ones again.
 from __future__ import annotations
 
 import base64
-import functools
 import os
 import struct
 from collections.abc import Iterator
@@ -20,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +34,8 @@ REMEMBERED = 500_000
 REMEMBERED_LENGTH = 48
 KNOWN_PAIRS = 300_000
 
+_ROWS = 256
+
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """Token bytes to rank, from a file with a base64 token and its rank on each line.
@@ -181,10 +181,24 @@ class _Pieces(dict):
         return b"".join([self[first], *[self[" " + word] for word in words]])
 
 
-@functools.lru_cache(maxsize=1)
-def _pieces(shared: Broadcast) -> _Pieces:
-    """What a worker has learnt stays for its next tasks."""
-    return _Pieces(Vocabulary(shared.value))
+class _Shared:
+    """What tasks share. A worker keeps what it has learnt for as long as its tasks use this vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.pieces: _Pieces | None = None
+
+    def ready(self) -> _Pieces:
+        if self.pieces is None:
+            self.pieces = _Pieces(Vocabulary(self.ranks))
+        return self.pieces
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows a few hundred at a time, so that a worker never holds the results of a whole batch."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(first, _ROWS)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -194,11 +208,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     A null or empty text has none. There are no special tokens. Every row is encoded,
     also those that share a doc_id or have none; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(_Shared(ranks))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(shared)
-        for batch in batches:
+        pieces = shared.value.ready()
+        for batch in _slices(batches):
             ids = [pieces.encode(text.as_py() or "") for text in batch.column(1)]
             counts = pa.array([len(x) // 4 for x in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
@@ -213,7 +227,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [b"".join(map(token, np.frombuffer(x.as_py(), "<u4").tolist())) for x in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 

@@ -15,9 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.scratch import written
+from postlens.operators.sampling import lowest_digests
+
 #: Longest context in bytes.
 ORDER = 3
 #: Texts of each language that the trees learn from. This bounds the size of the model.
@@ -71,10 +74,10 @@ def train(labelled: DataFrame, order: int = ORDER, texts_per_language: int = TEX
     if not 1 <= order <= 6:
         raise ValueError("order must be from 1 to 6")
     usable = labelled.select("doc_id", "lang", "text").where("text is not null and lang is not null")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang", F.row_number().over(first).alias("place")).where(F.col("place") <= texts_per_language)
+    ids = written(usable.select("doc_id", "lang", F.md5(F.col("doc_id").cast("string")).alias("digest")).where("digest is not null").distinct(), "language_id")
+    chosen = lowest_digests(ids, "lang", "digest", texts_per_language)
     # At most texts_per_language rows of two short columns for each language.
-    texts = usable.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")
+    texts = usable.join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi")
     counts = _count_grams(texts, order).toArrow()
     langs, grams, n = counts["lang"].to_pylist(), np.asarray(counts["gram"]), np.asarray(counts["n"])
     languages = sorted(set(langs))
@@ -173,6 +176,28 @@ def has_letters(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def _padded(text: Column, model: Model) -> Column:
+    """The bytes of a text that has a language, with those in front that its first bytes' contexts need."""
+    return F.when(has_letters(text), F.concat(F.lit(chr(_PAD) * model.order), text)).cast("binary")
+
+
+def _results(known: Model, column: pa.Array) -> list[pa.Array]:
+    """lang_pred, score and bits_per_byte of each padded text."""
+    lettered = column.is_valid().to_numpy(zero_copy_only=False) & bool(known.languages)
+    texts = column if lettered.all() else column.filter(pa.array(lettered))
+    best, share, mean = np.full(len(column), -1), np.zeros(len(column)), np.full(len(column), np.nan)
+    if len(texts):
+        ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+        sizes = np.diff(ends) - known.order
+        per_byte = code_lengths(known, data, ends - ends[0]) / sizes
+        best[lettered] = per_byte.argmin(0)
+        mean[lettered] = per_byte.min(0)
+        share[lettered] = 1 / np.exp2((per_byte.min(0) - per_byte) * np.minimum(sizes, 64)).sum(0)
+    names = [known.languages[i] if i >= 0 else UNKNOWN for i in best.tolist()]
+    return [pa.array(names, pa.string()), pa.array(share), pa.array(mean, mask=best < 0)]
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """The language of every whole text: doc_id, lang_pred, score, bits_per_byte.
 
@@ -183,27 +208,22 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     by name. Only doc_id and text are read; each row gets its own result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    padded = F.when(has_letters(F.col("text")), F.concat(F.lit(chr(_PAD) * model.order), F.col("text"))).cast("binary")
-    schema = "doc_id long, lang_pred string, score double, bits_per_byte double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
-            known_text = batch.column(1).is_valid().to_numpy(zero_copy_only=False) & bool(known.languages)
-            texts = batch.column(1).filter(pa.array(known_text))
-            best, share, mean = np.full(len(batch), -1), np.zeros(len(batch)), np.full(len(batch), np.nan)
-            if len(texts):
-                ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-                data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-                sizes = np.diff(ends) - known.order
-                per_byte = code_lengths(known, data, ends - ends[0]) / sizes
-                best[known_text] = per_byte.argmin(0)
-                mean[known_text] = per_byte.min(0)
-                share[known_text] = 1 / np.exp2((per_byte.min(0) - per_byte) * np.minimum(sizes, 64)).sum(0)
-            names = [known.languages[i] if i >= 0 else UNKNOWN for i in best.tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(share), pa.array(mean, mask=best < 0)],
-                ["doc_id", "lang_pred", "score", "bits_per_byte"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), padded.alias("text")).mapInArrow(score, schema)
+            columns = [batch.column(0), *_results(shared.value, batch.column(1))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "bits_per_byte"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _padded(F.col("text"), model).alias("text"))
+    return rows.mapInArrow(score, "doc_id long, lang_pred string, score double, bits_per_byte double")
+
+
+def language_of(docs: DataFrame, text: Column, model: Model) -> Column:
+    """The ``lang_pred`` of ``identify`` as a column, for rows that keep their other columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def language(column: pa.Array) -> pa.Array:
+        return _results(shared.value, column)[0]
+
+    # Without this a filter on the language would compute it twice.
+    return F.arrow_udf(language, "string").asNondeterministic()(_padded(text, model))

@@ -126,12 +126,13 @@ def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     A document of which nothing is taken goes. Rows that share a doc_id are all taken as
     the one of which most is taken.
     """
-    times = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.struct("taken", "size")).alias("_mix"))
-    size, taken = F.greatest(F.col("_mix.size"), F.lit(1)), F.col("_mix.taken")
-    rows = docs.join(times.where("_mix.taken > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
+    times = mixed.groupBy("doc_id").agg(F.max(F.struct("taken", "size")).alias("mix")).where("mix.taken > 0")
+    size, taken = F.greatest(F.col("mix.size"), F.lit(1)), F.col("mix.taken")
+    # The given columns stay in one, so that none can clash with those added here.
+    rows = docs.select(F.struct("*").alias("row")).join(times, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     copy = F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(taken / size)))
-    rows = rows.withColumn("_copy", copy).withColumn("_words", (taken - (F.col("_copy") - 1) * size).cast("int"))
+    rows = rows.withColumn("copy", copy).withColumn("words", (taken - (F.col("copy") - 1) * size).cast("int"))
     # Cut behind the last word taken, so that the white space between words stays as it is.
-    front = F.expr(r"array_join(slice(split(text, '(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])', _words + 1), 1, _words), '')")
-    text = F.when(F.col("_words") >= size, F.col("text")).otherwise(front)
-    return rows.withColumn("text", text).select(docs.columns)
+    front = F.expr(r"array_join(slice(split(row.text, '(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])', words + 1), 1, words), '')")
+    text = F.when(F.col("words") >= size, F.col("row.text")).otherwise(front)
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
