@@ -21,29 +21,34 @@ from postlens.llm.suffix_dedup import remove_repeated_strings
 from postlens.operators.ranking import rank_all
 
 
-def _new_ids(keyed: DataFrame) -> DataFrame:
-    """New ids for texts whose doc_id another text keeps: _key, _id. ``_key`` is a hash of doc_id and text."""
-    texts = written(keyed.select("doc_id", "_key").distinct(), "corpus_pipeline")
-    keepers = texts.groupBy("doc_id").agg(F.min("_key").alias("_keeper"), F.count("*").alias("n")).where("n > 1")
-    others = texts.join(keepers, "doc_id").where("_key <> _keeper").select("doc_id", "_key")
-    ranked = rank_all(others, [], [F.col("doc_id"), F.col("_key")])
+def _new_ids(docs: DataFrame) -> DataFrame:
+    """New ids for texts whose doc_id another text keeps: doc_id, key (a hash of the text), new_id."""
+    texts = written(docs.select("doc_id", F.xxhash64("text").alias("key")).distinct(), "corpus_pipeline")
+    keepers = texts.groupBy("doc_id").agg(F.min("key").alias("keeper"), F.count("*").alias("n")).where("n > 1")
+    others = texts.join(keepers, "doc_id").where("key <> keeper").select("doc_id", "key")
+    ranked = rank_all(others, [], [F.col("doc_id"), F.col("key")])
     last = texts.agg(F.max("doc_id").alias("last"))
-    return ranked.crossJoin(F.broadcast(last)).select("_key", (F.col("last") + F.col("rank")).alias("_id"))
+    # Written, so that Spark knows how small it is and leaves the texts where they are.
+    return written(ranked.crossJoin(F.broadcast(last)).select("doc_id", "key", (F.col("last") + F.col("rank")).alias("new_id")), "corpus_pipeline")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language go on; those without any letter go. A missing lang is filled in.
 
-    If no document has a lang, there is no language to learn: all with a letter go on, without one.
+    If no document has a lang, there is no language to learn: all with a letter go on, without
+    one. Further columns of any name stay as they are.
     """
     model = language_id.train(docs)
-    keyed = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = language_id.identify(keyed.select(F.col("_key").alias("doc_id"), "text"), model)
-    known = found.groupBy(F.col("doc_id").alias("_key")).agg(F.min(F.nullif("lang_pred", F.lit(language_id.UNKNOWN))).alias("_lang"))
-    lettered = language_id.has_letters(F.col("text"))
-    rows = keyed.join(known.join(_new_ids(keyed.where(lettered)), "_key", "left"), "_key")
-    rows = rows.where(F.col("_lang").isNotNull() if model.languages else lettered)
-    return rows.withColumns({"doc_id": F.coalesce("_id", "doc_id"), "lang": F.coalesce("lang", "_lang")}).select(docs.columns)
+    lettered = docs.where(F.col("doc_id").isNotNull() & language_id.has_letters(F.col("text")))
+    # The given columns stay in one, so that none can clash with those added here.
+    rows = lettered.select(F.struct("*").alias("row"))
+    rows = rows.withColumn("found", F.nullif(language_id.language_of(docs, F.col("row.text"), model), F.lit(language_id.UNKNOWN)))
+    if model.languages:
+        rows = rows.where("found is not null")
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("key"))
+    rows = rows.join(_new_ids(lettered), same, "left")
+    new = {"doc_id": F.coalesce("new_id", "row.doc_id"), "lang": F.coalesce("row.lang", "found")}
+    return rows.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
