@@ -21,6 +21,15 @@ from postlens.llm.suffix_dedup import remove_repeated_strings
 from postlens.operators.ranking import rank_all
 
 
+#: Documents that a Python worker gets at once. By default they are 10,000, which long texts make a heavy load.
+DOCUMENTS_AT_ONCE = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Keep what workers hold small, from here on in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_AT_ONCE)
+
+
 def _new_ids(docs: DataFrame) -> DataFrame:
     """New ids for texts whose doc_id another text keeps: doc_id, key (a hash of the text), new_id."""
     texts = written(docs.select("doc_id", F.xxhash64("text").alias("key")).distinct(), "corpus_pipeline")
@@ -38,6 +47,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     If no document has a lang, there is no language to learn: all with a letter go on, without
     one. Further columns of any name stay as they are.
     """
+    _small_batches(spark)
     model = language_id.train(docs)
     lettered = docs.where(F.col("doc_id").isNotNull() & language_id.has_letters(F.col("text")))
     # The given columns stay in one, so that none can clash with those added here.
@@ -74,6 +84,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every text and the bytes they stand for: doc_id, n_tokens, ids, decoded."""
+    _small_batches(spark)
     ranks = read_ranks()
     # Written in between, as workers for both at once would need twice the memory.
     return decode_tokens(written(encode_texts(docs, ranks), "corpus_pipeline"), ranks)
