@@ -29,7 +29,7 @@ UNKNOWN = "und"
 
 # Texts are preceded by line feeds, so that their first bytes have a full context too.
 _PAD = 0x0A
-_CHUNK = 1 << 19
+_CHUNK = 1 << 17
 
 
 @dataclass
