@@ -96,6 +96,23 @@ def word_class_association(labeled: DataFrame) -> DataFrame:
     )
 
 
+def unseen_by_month(texts: DataFrame, labeled: DataFrame) -> DataFrame:
+    """Words of cleaned ``texts`` by UTC month of ``requested_at``, and how many of them no labeled post has.
+
+    Returns month, n_words, n_unseen, unseen_share. A month whose texts have no words has a row
+    with a null share.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
+    # The outer form keeps texts without words, as a null word.
+    said = texts.select(F.trunc(day, "month").alias("month"), F.explode_outer("filtered_words").alias("word"))
+    # Counted before the join, so that a very frequent word is one row a month.
+    counts = said.groupBy("month", "word").agg(F.count("word").alias("n"))
+    known = explode_words(labeled).distinct().withColumn("known", F.lit(True))
+    unseen = F.when(F.col("known").isNull(), F.col("n")).otherwise(0)
+    months = counts.join(known, "word", "left").groupBy("month").agg(F.sum("n").alias("n_words"), F.sum(unseen).alias("n_unseen"))
+    return months.withColumn("unseen_share", F.try_divide("n_unseen", "n_words"))
+
+
 def top_words_by_class(labeled: DataFrame, k: int = 50) -> DataFrame:
     """Each class's ``k`` most frequent words: target, rank, word, n (ties by ascending word)."""
     ranked = top_k(word_counts_by_class(labeled), ["target"], rank_order(), k)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from postlens.operators import clean, features, models
 from postlens.operators import requests as rq
 from postlens.operators.posts import append_probes
+from postlens.operators.request_documents import validate_documents
+from postlens.operators.words import unseen_by_month
 from postlens.plans.feature_queries import _feature_ctes
 from postlens.plans.model_queries import SETTING_TYPES, corpus, fit_cost, longest_first
 from postlens.plans.text_queries import labeled_posts
@@ -41,6 +43,20 @@ def request_validation(spark: SparkSession, folder: str, quarantine_dir: str | N
     return checked.select("request_id", "accepted", "reason")
 
 
+def document_validation(spark: SparkSession, documents: DataFrame, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Accept or reject requests given as JSON (request_id, document); rejected documents are written with their reason."""
+    checked = validate_documents(documents, _choices(spark, folder))
+    out = quarantine_dir or new_output_dir(spark, "document_quarantine")
+    checked.where(~F.col("accepted")).select("request_id", "document", "reason").write.parquet(out)
+    return checked.select("request_id", "accepted", "reason")
+
+
+def vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each month's accepted requests no labeled post has: a sign that retraining is due."""
+    requests = rq.distinct_requests(_requests(spark, folder)).where(rq.text_accepted())
+    return unseen_by_month(clean.clean_posts(requests.select("requested_at", "text")), labeled_posts(spark, folder))
+
+
 def accepted_requests(spark: SparkSession, folder: str) -> DataFrame:
     checked = rq.validate_requests(_requests(spark, folder), _choices(spark, folder))
     return checked.where(F.col("accepted")).drop("accepted", "reason")
@@ -196,6 +212,17 @@ EMPTY_TEXT_GUARD_SQL = (
 
 REQUEST_VALIDATION_SQL = f"WITH {_VALIDATED}\nSELECT request_id, reason IS NULL AS accepted, reason FROM val"
 
+VOCABULARY_DRIFT_SQL = (
+    f"WITH {clean.duckdb_labeled_ctes('lp')},\n{_DISTINCT},\n"
+    f"{clean.duckdb_clean_ctes("(SELECT requested_at, text FROM req WHERE text <> '')", 'rc')},\n"
+    "known AS (SELECT DISTINCT unnest(filtered_words) AS word FROM lp),\n"
+    "texts AS (SELECT date_trunc('month', requested_at AT TIME ZONE 'UTC')::DATE AS month, filtered_words FROM rc),\n"
+    "said AS (SELECT month, unnest(filtered_words) AS word FROM texts),\n"
+    "words AS (SELECT month, count(*) AS n_words, count(*) FILTER (word NOT IN (SELECT word FROM known)) AS n_unseen FROM said GROUP BY month)\n"
+    "SELECT month, coalesce(n_words, 0)::BIGINT AS n_words, coalesce(n_unseen, 0)::BIGINT AS n_unseen, n_unseen / n_words AS unseen_share "
+    "FROM (SELECT DISTINCT month FROM texts) LEFT JOIN words USING (month)"
+)
+
 
 def _own(col: str) -> str:
     return f"CASE WHEN list_contains(own.params, '{col}') THEN {col} END AS {col}"

@@ -56,6 +56,7 @@ CASES = [
     (rq.empty_text_guard, rq.EMPTY_TEXT_GUARD_SQL),
     (rq.request_validation, rq.REQUEST_VALIDATION_SQL),
     (rq.distinct_request_settings, rq.DISTINCT_REQUEST_SETTINGS_SQL),
+    (rq.vocabulary_drift, rq.VOCABULARY_DRIFT_SQL),
     (rq.featurize_requests, rq.FEATURIZE_REQUESTS_SQL),
     (iq.typed_post_ingest, iq.TYPED_POST_INGEST_SQL),
     (iq.typed_ingest_by_record_type, iq.TYPED_INGEST_BY_RECORD_TYPE_SQL),

@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from postlens.functions.hashing import word_bucket
 from postlens.operators import diagnostics, words
 
@@ -36,3 +38,20 @@ def test_word_association(spark):
     assert got["fire"] == (2, 0, 4.0, 1)
     assert got["the"] == (2, 2, 0.0, None)
     assert got["calm"][:2] == (0, 1) and math.isclose(got["calm"][2], 4 / 3) and got["calm"][3] == 0
+
+
+def test_accuracy_by_copied(spark):
+    # The empty list is a text like any other, and order counts.
+    rows = [(1, 1, ["a", "b"]), (0, 1, ["a", "b"]), (1, 1, ["b", "a"]), (0, 0, []), (1, 0, ["c"])]
+    scored = spark.createDataFrame(rows, "label int, prediction int, filtered_words array<string>")
+    train = spark.createDataFrame([(["a", "b"],), (["a", "b"],), ([],), (["d"],)], "filtered_words array<string>")
+    got = {r.copied: (r.n_test, r.accuracy) for r in diagnostics.accuracy_by_copied(scored, train).collect()}
+    assert got == {True: (3, 2 / 3), False: (2, 0.5)}
+
+
+def test_unseen_words_by_month(spark):
+    rows = [("2020-01-31 23:59:59Z", ["fire", "new", "new"]), ("2020-01-01 00:00:00Z", ["fire"]), ("2020-02-01 00:00:00Z", []), ("1969-12-31 23:00:00Z", ["old"])]
+    texts = spark.createDataFrame(rows, "at string, filtered_words array<string>").withColumn("requested_at", F.col("at").cast("timestamp"))
+    labeled = spark.createDataFrame([(["fire", "fire"],), ([],)], "filtered_words array<string>")
+    got = {str(r.month): tuple(r)[1:] for r in words.unseen_by_month(texts, labeled).collect()}
+    assert got == {"2020-01-01": (4, 2, 0.5), "2020-02-01": (0, 0, None), "1969-12-01": (1, 1, 1.0)}
