@@ -9,6 +9,8 @@ blocks, which are compared. Equal vectors are one with a number of copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.components import components
 from postlens.llm.scratch import settled, written
-from postlens.llm.vectors import matrix, usable_vectors
+from postlens.llm.vectors import by_length, matrix, usable_vectors
 
 COSINE = 0.95
 #: Vectors of a block, and how many sequences a longer one is split into.
@@ -34,7 +36,7 @@ def _rotation(vectors: DataFrame) -> np.ndarray:
     rows = vectors.select("embedding", F.xxhash64("vec_id").alias("h"), "vec_id").orderBy("h", "vec_id").limit(SAMPLE).toArrow()
     sample = matrix(rows["embedding"].combine_chunks())
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    _, axes = np.linalg.eigh(np.cov(sample.T).reshape(sample.shape[1], -1))
+    _, axes = np.linalg.eigh(np.cov(sample.T, bias=True).reshape(sample.shape[1], -1))
     return axes[:, ::-1].copy()
 
 
@@ -123,21 +125,17 @@ def _compare(pairs: DataFrame, cosine: float) -> DataFrame:
     return pairs.mapInArrow(links, "vec_id long, n long, root long")
 
 
-def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """Links between vectors with a cosine of at least ``cosine``: vec_id, n_links, component_id, kept.
+def _within_range(embedding: str) -> F.Column:
+    """The vector, divided by its largest component if the squares of its components leave the range of doubles."""
+    largest = F.array_max(F.transform(embedding, F.abs))
+    return F.when(largest.between(1e-100, 1e100), F.col(embedding)).otherwise(F.transform(embedding, lambda x: F.try_divide(x, largest)))
 
-    ``component_id`` is the smallest vec_id that links lead to and ``kept`` marks the vectors
-    that have it. Vectors that are null or zero, or hold null or non-finite components,
-    link with nothing, nor do those of an unusual length. ``cosine`` must be above 0. Rows
-    without a vec_id are left out; other columns are not read.
-    """
+
+def _linked(usable: DataFrame, cosine: float) -> DataFrame:
+    """vec_id, n_links and component_id of vectors of one length."""
     epsilon = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-6
-    usable = usable_vectors(embeddings).where(F.exists("embedding", lambda x: x != 0))
     groups = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     groups = written(groups, "vector_dedup")
-    everyone = embeddings.select(F.col("vec_id").cast("long").alias("vec_id")).where("vec_id is not null")
-    if not groups.take(1):
-        return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     axes = _rotation(groups)
     blocks = written(_boxed(groups, axes, epsilon), "vector_dedup")
     # One short row a block, numbered in one task.
@@ -151,7 +149,23 @@ def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     counts = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n").alias("n"))
     named = usable.join(groups.select("embedding", F.col("vec_id").alias("first"), "copies"), "embedding").select("vec_id", "first", "copies")
     named = named.join(counts, "first", "left").join(roots, "first", "left")
-    named = named.select("vec_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
-    out = everyone.join(named, "vec_id", "left")
+    return named.select("vec_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
+
+
+def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """Links between vectors with a cosine of at least ``cosine``: vec_id, n_links, component_id, kept.
+
+    ``component_id`` is the smallest vec_id that links lead to and ``kept`` marks the vectors
+    that have it. Vectors that are null or zero, or hold null or non-finite components,
+    link with nothing; vectors of different lengths don't link. ``cosine`` must be above 0.
+    Rows without a vec_id are left out; other columns are not read.
+    """
+    usable = usable_vectors(embeddings).where(F.exists("embedding", lambda x: x != 0))
+    out = embeddings.select(F.col("vec_id").cast("long").alias("vec_id")).where("vec_id is not null")
+    usable = usable.select("vec_id", _within_range("embedding").alias("embedding"))
+    if found := [_linked(vectors, cosine) for vectors in by_length(usable, "embedding")]:
+        out = out.join(reduce(DataFrame.union, found), "vec_id", "left")
+    else:
+        out = out.select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return settled(out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")), "vector_dedup")

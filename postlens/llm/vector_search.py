@@ -11,19 +11,24 @@ possible, and computes no distance that the stored ones show to be too large.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.scratch import settled, written
-from postlens.llm.vectors import matrix, usable_vectors
+from postlens.llm.vectors import by_length, matrix, usable_vectors
 
 SCALE = 256
 #: Vectors of a tree and of a page, on average, and the most routing objects, which every task gets.
 TREE = 4096
 PAGE = 256
 ROUTES = 1024
+#: The least number of tasks that share the queries of a routing object, and the most queries of one, on average.
+SHARES = 16
+QUERIES = 4096
 #: Distances are rounded; nothing is passed over by less than this.
 SLACK = 1e-6
 
@@ -96,9 +101,9 @@ def _best(query: np.ndarray, query_id: int, floor: float, root: np.ndarray, page
     return ids[good], scores[good]
 
 
-def _search(asked: DataFrame, trees: DataFrame, routes, largest: float, k: int) -> DataFrame:
-    """The best members of every tree for the queries sent to its route: query_id, vec_id, score."""
-    packed = asked.groupBy("route", F.pmod(F.xxhash64("query_id"), F.lit(16)).alias("share")).agg(F.collect_list(F.struct("query_id", "floor", "q")).alias("asked"))
+def _search(asked: DataFrame, trees: DataFrame, routes, largest: float, k: int, shares: int) -> DataFrame:
+    """The best members of every tree for the queries sent to its route, in ``shares``: query_id, vec_id, score."""
+    packed = asked.groupBy("route", F.pmod(F.xxhash64("query_id"), F.lit(shares)).alias("share")).agg(F.collect_list(F.struct("query_id", "floor", "q")).alias("asked"))
 
     def search(batches):
         for batch in batches:
@@ -126,15 +131,22 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     Each component x counts as floor(256 * x). ``queries`` are rows like those of
     ``embeddings``; a query is not compared with the vector that has its id. Equal scores go
-    by vec_id. Vectors that are null or hold null or non-finite components take no part,
-    nor do those of an unusual length. Other columns are not read.
+    by vec_id. Vectors that are null or hold null or non-finite components take no part. A
+    query is compared with the vectors of its length. Other columns are not read.
     """
-    spark = embeddings.sparkSession
     vectors = written(_scaled(usable_vectors(embeddings)), "vector_search")
+    asked = _scaled(usable_vectors(queries)).toDF("query_id", "q")
+    found = [_nearest(own, asked, k) for own in by_length(vectors, "v")]
+    if not found:
+        return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    return settled(reduce(DataFrame.union, found), "vector_search")
+
+
+def _nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The best of ``vectors``, which have one length, for the queries of that length."""
+    spark = vectors.sparkSession
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     count, largest, size = vectors.agg(F.count("*"), F.max(square), F.max(F.size("v"))).first()
-    if not count:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(ROUTES, -(-count // TREE))).toArrow()
     routes = spark.sparkContext.broadcast(_lengthened(matrix(chosen["v"].combine_chunks()), largest))
 
@@ -154,7 +166,8 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> Da
     for row in trees.groupBy("route").agg(F.max("radius").alias("radius")).collect():  # at most ROUTES rows
         radius[row.route] = row.radius
 
-    asked = _scaled(usable_vectors(queries)).where(F.size("v") == size).toDF("query_id", "q")
+    asked = queries.where(F.size("q") == size)
+    shares = max(SHARES, -(-asked.count() // QUERIES))
 
     def route(every: bool):
         """Send queries to the nearest route, or to all that can hold a vector with at least their floor."""
@@ -177,7 +190,7 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> Da
     schema = "query_id long, q array<double>, floor double, route int"
     lowest = -float(largest) - 1
     near = asked.withColumn("floor", F.lit(lowest)).mapInArrow(route(False), schema)
-    first = _top(_search(near, trees, routes, largest, k), k).where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("floor"))
+    first = _top(_search(near, trees, routes, largest, k, shares), k).where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("floor"))
     floors = asked.join(first, "query_id", "left").select("query_id", "q", F.coalesce("floor", F.lit(lowest)).alias("floor"))
-    found = _search(floors.mapInArrow(route(True), schema), trees, routes, largest, k)
-    return settled(_top(found, k).select("query_id", "rank", "vec_id", "score"), "vector_search")
+    found = _search(floors.mapInArrow(route(True), schema), trees, routes, largest, k, shares)
+    return _top(found, k).select("query_id", "rank", "vec_id", "score")

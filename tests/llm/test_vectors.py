@@ -15,37 +15,48 @@ def vectors():
     centres = make.normal(size=(6, 8))
     rows = [(i * 5, (centres[i % 6] + make.normal(size=8) * 0.12).tolist()) for i in range(90)]
     rows += [(1, rows[0][1]), (2, rows[0][1]), (3, [2 * x for x in rows[1][1]])]
-    return rows + [(1001, None), (1002, []), (1003, [0.0] * 8), (1004, [float("nan")] * 8), (1006, [None] * 8), (1007, [1.0, 2.0]), (1008, [float("inf")] * 8)]
+    return rows + [(1001, None), (1002, []), (1003, [0.0] * 8), (1004, [float("nan")] * 8), (1006, [None] * 8), (1007, [1.0, 2.0]), (1009, [2.0, 3.5]), (1010, [-1.0, 2.0]), (1008, [float("inf")] * 8)]
 
 
-def usable(rows, zero):
-    return [(i, v) for i, v in rows if v and len(v) == 8 and all(x is not None and np.isfinite(x) for x in v) and (zero or any(v))]
+def usable(rows, length, zero):
+    return [(i, v) for i, v in rows if v and len(v) == length and all(x is not None and np.isfinite(x) for x in v) and (zero or any(v))]
+
+
+def links(rows):
+    """n_links, component_id and kept of each vector, by comparing all pairs of a length."""
+    want = {i: (0, i, True) for i, _ in rows}
+    for length in {len(v or []) for _, v in rows}:
+        if good := usable(rows, length, zero=False):
+            units = np.array([np.array(v) / max(map(abs, v)) for _, v in good])
+            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            linked = units @ units.T >= 0.95
+            ids = np.array([i for i, _ in good])
+            group = ids.copy()
+            for _ in ids:
+                group = np.where(linked, group, 10**9).min(1)
+            want |= {int(i): (int(n) - 1, int(g), bool(i == g)) for i, n, g in zip(ids, linked.sum(1), group, strict=True)}
+    return want
 
 
 def test_links(spark, vectors):
-    good = usable(vectors, zero=False)
-    units = np.array([v for _, v in good])
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    linked = units @ units.T >= 0.95
-    ids = np.array([i for i, _ in good])
-    group = ids.copy()
-    for _ in ids:
-        group = np.where(linked, group, 10**9).min(1)
-    want = {i: (0, i, True) for i, _ in vectors}
-    want |= {int(i): (int(n) - 1, int(g), bool(i == g)) for i, n, g in zip(ids, linked.sum(1), group, strict=True)}
-    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    # Vectors whose squares are no longer doubles, too.
+    rows = vectors + [(1011, [1e-200, 1e-200]), (1012, [1e200, 1e200]), (1013, [5.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = links(rows)
+    assert want[1009][1:] == (1007, False) and want[1012][1] == 1007 and want[1013] == (0, 1013, True)
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(table).collect()} == want
     assert link_vectors(table.where("vec_id = 1001")).collect()[0].n_links == 0
 
 
 def test_nearest(spark, vectors):
-    good = usable(vectors, zero=True)
-    ids, rows = np.array([i for i, _ in good]), np.floor(256 * np.array([v for _, v in good])).astype(int)
     want = set()
-    for k in np.flatnonzero(ids % 3 == 0):
-        scores = rows @ rows[k]
-        best = [j for j in np.lexsort((ids, -scores)) if j != k][:5]
-        want |= {(int(ids[k]), rank + 1, int(ids[j]), int(scores[j])) for rank, j in enumerate(best)}
+    for length in (2, 8):
+        good = usable(vectors, length, zero=True)
+        ids, rows = np.array([i for i, _ in good]), np.floor(256 * np.array([v for _, v in good])).astype(int)
+        for k in np.flatnonzero(ids % 3 == 0):
+            scores = rows @ rows[k]
+            best = [j for j in np.lexsort((ids, -scores)) if j != k][:5]
+            want |= {(int(ids[k]), rank + 1, int(ids[j]), int(scores[j])) for rank, j in enumerate(best)}
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
     assert {tuple(r) for r in nearest_vectors(table, table.where("vec_id % 3 = 0")).collect()} == want
     assert nearest_vectors(table.where("false"), table).collect() == []
