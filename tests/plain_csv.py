@@ -7,7 +7,8 @@ def parse_file(lines: list[tuple[int, str]], n_fields: int = 5):
     """``lines`` are ``(line_no, text)`` in order. Returns ``(loaded, rejected)``.
 
     loaded: ``(line_no, fields)`` for good records after the header;
-    rejected: line numbers of rejected records after the header.
+    rejected: line numbers of rejected records after the header. A record ends
+    with the line on which it becomes invalid.
     """
     rows = []
     for k, (no, text) in enumerate(lines):
@@ -58,6 +59,9 @@ def parse_file(lines: list[tuple[int, str]], n_fields: int = 5):
                 if pos >= len(line):
                     break
                 if line[pos] == ",":
+                    if len(fields) == n_fields:
+                        valid = False
+                        break
                     pos += 1
                     if pos >= len(line):
                         fields.append(None)
@@ -70,6 +74,9 @@ def parse_file(lines: list[tuple[int, str]], n_fields: int = 5):
                 fields.append(line[pos:] or None)
                 break
             fields.append(line[pos:j] or None)
+            if len(fields) == n_fields:
+                valid = False
+                break
             pos = j + 1
             if pos >= len(line):
                 fields.append(None)
