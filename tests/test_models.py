@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators import models
+from postlens.operators.forest import best_splits
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +81,31 @@ def test_naive_bayes_with_one_class_in_training(spark):
     got = scored.select("score_0", "score_1", "prediction").collect()
     assert got and all(r.prediction == 0 and r.score_0 > r.score_1 for r in got)
     corpus.release()
+
+
+def test_random_forest_with_many_empty_buckets(spark, tmp_path):
+    # Invented posts with few words in the widest feature space. Nodes must not spend their draws on buckets without words.
+    rows = [(i, [f"{'fire' if i % 2 else 'calm'}{i % 7}", f"noise{i % 5}"], i % 2) for i in range(400)]
+    corpus = models.prepare_corpus(spark.createDataFrame(rows, "post_id long, filtered_words array<string>, label int"), width=1 << 18)
+    scorer, save = models.fit_scorer(corpus, corpus.train, models.RANDOM_FOREST, {"num_trees": 10, "max_depth": 12})
+    scored = scorer(corpus.test)
+    assert _accuracy(scored) > 0.8
+    save(f"{tmp_path}/forest")
+    forest, indexers = models.load_random_forest(spark, f"{tmp_path}/forest")
+    again = models.score_random_forest(forest, indexers, indexers.apply_values(corpus.test))
+    key = lambda r: (r.post_id, r.prediction, r.predicted_label, round(r.incident_score, 9))
+    assert sorted(map(key, again.collect())) == sorted(map(key, scored.collect()))
+    corpus.release()
+
+
+def test_best_split_by_hand():
+    # One node with 10 zeros and 10 ones. Feature 1 has values 1 and 2, feature 3 only value 1.
+    node, entry = np.zeros(3, np.int32), np.array([1 << 6 | 1, 1 << 6 | 2, 3 << 6 | 1], np.int32)
+    zeros, ones, totals = np.array([0, 9, 5]), np.array([6, 0, 5]), np.array([[10, 10]])
+    # Ordered by their share of ones, value 2 goes left. As ranges, zero and value 1 do.
+    for continuous, codes, left in ((False, 1 << 2, (9, 0)), (True, 1 << 0 | 1 << 1, (1, 10))):
+        kinds = np.zeros(4, bool) | continuous
+        best = best_splits(node, entry, zeros, ones, totals, kinds)
+        assert [int(best[c][0]) for c in ("node", "feature", "left", "zeros", "ones")] == [0, 1, codes, *left]
+    # Feature 3 alone has as many ones as zeros everywhere.
+    assert not len(best_splits(node[2:], entry[2:], zeros[2:], ones[2:], totals, np.zeros(4, bool))["node"])
