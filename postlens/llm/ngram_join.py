@@ -36,6 +36,9 @@ STRANGERS = 100
 #: Deals of n-grams to segments that are tried for a set that leaves too many segments empty.
 DEALS = 16
 
+#: Text whose words are hashed at a time, which takes many times its size in memory. Longer documents are a piece each.
+PIECE_BYTES = 1 << 20
+
 #: Bits of a set's sketch, each the parity of the number of its n-grams with that hash.
 SKETCH_BITS = 512
 
@@ -102,17 +105,28 @@ def signatures(shingles: np.ndarray, size: int, similarity: int) -> np.ndarray:
 
 def _shingles(block: tb.Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each document as (document number << 48 | hash), ascending, and the offsets of the documents."""
-    data = LOWER[block.data]
-    starts, stops, docs = find_words(data, block.ends)
+    found, first = [], 0
+    while first < len(block.ids):
+        stop = max(first + 1, int(np.searchsorted(block.ends, block.ends[first] + PIECE_BYTES, side="right")) - 1)
+        ends = block.ends[first : stop + 1]
+        found.append(_shingles_of(block.data[ends[0] : ends[-1]], ends - ends[0], words) + (np.uint64(first) << np.uint64(48)))
+        first = stop
+    found = np.concatenate(found) if found else np.zeros(0, np.uint64)
+    return found, np.searchsorted(found, np.arange(len(block.ids) + 1, dtype=np.uint64) << np.uint64(48))
+
+
+def _shingles_of(data: np.ndarray, ends: np.ndarray, words: int) -> np.ndarray:
+    """The same for the documents of a piece, numbered from 0."""
+    data = LOWER[data]
+    starts, stops, docs = find_words(data, ends)
     hashes = range_hashes(byte_values(data), starts, stops, BYTE_BASE)
     at, grams = window_hashes(hashes, docs, words)
     # A text with fewer words is one n-gram of all of them.
-    bounds = np.searchsorted(docs, np.arange(len(block.ids) + 1))
+    bounds = np.searchsorted(docs, np.arange(len(ends)))
     short = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < words))
     few = range_hashes(hashes, bounds[short], bounds[short + 1], WORD_BASE)
     owner = np.concatenate([docs[at], short]).astype(np.uint64)
-    found = np.unique(owner << np.uint64(48) | np.concatenate([grams, few]) >> np.uint64(16))
-    return found, np.searchsorted(found, np.arange(len(block.ids) + 1, dtype=np.uint64) << np.uint64(48))
+    return np.unique(owner << np.uint64(48) | np.concatenate([grams, few]) >> np.uint64(16))
 
 
 _HASH = np.uint64((1 << 48) - 1)
