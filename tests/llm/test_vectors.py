@@ -1,11 +1,15 @@
 """Operators on vectors against all pairs in numpy, and preference formatting."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
 from postlens.llm.preference_chat import format_preferences
 from postlens.llm.vector_dedup import link_vectors
 from postlens.llm.vector_search import nearest_vectors
+from postlens.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -31,9 +35,9 @@ def links(rows):
             units /= np.linalg.norm(units, axis=1, keepdims=True)
             linked = units @ units.T >= 0.95
             ids = np.array([i for i, _ in good])
-            group = ids.copy()
-            for _ in ids:
-                group = np.where(linked, group, 10**9).min(1)
+            group, before = ids.copy(), None
+            while before is None or (before != group).any():
+                before, group = group, np.where(linked, group, 10**9).min(1)
             want |= {int(i): (int(n) - 1, int(g), bool(i == g)) for i, n, g in zip(ids, linked.sum(1), group, strict=True)}
     return want
 
@@ -48,6 +52,21 @@ def test_links(spark, vectors):
     assert link_vectors(table.where("vec_id = 1001")).collect()[0].n_links == 0
 
 
+def test_links_of_many_blocks(spark):
+    """Vectors without any order are written once, not once for each comparison, and no link between blocks is lost."""
+    make = np.random.default_rng(6)
+    units = make.normal(size=(6_010, 64)).astype(np.float32)
+    units[5000:6000] = units[:1000] + make.normal(size=(1000, 64)).astype(np.float32) * 0.1
+    units[6000:6010] = units[0]
+    rows = list(enumerate(units.tolist()))
+    folder = Path(urlparse(checkpoint_root(spark)).path, "postlens", "vector_dedup")
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+    before = size()
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert got == links(rows)
+    assert size() - before < 2 * units.nbytes
+
+
 def test_nearest(spark, vectors):
     want = set()
     for length in (2, 8):
