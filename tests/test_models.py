@@ -1,13 +1,15 @@
 """Classifier floors on an invented separable corpus, and the many-categories case."""
 
 import random
+from threading import Barrier
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators import models
+from postlens.operators import forest, models
 from postlens.operators.forest import best_splits
+from postlens.plans import model_queries
 
 
 @pytest.fixture(scope="module")
@@ -61,9 +63,9 @@ def test_forest_scores_many_categories(spark):
     df = spark.createDataFrame(rows, "post_id long, filtered_words array<string>, label int")
     c = models.prepare_corpus(df, seed=5)
     idx = models.fit_forest_indexers(c)
-    forest = models.fit_random_forest(idx.apply(c.train), 5, 5, 5)
+    trees = models.fit_random_forest(idx.apply(c.train), 5, 5, 5)
     probe = c.featurize(spark.createDataFrame([(9999, ["boom"] * 50, 0)], "post_id long, filtered_words array<string>, label int"))
-    out = models.score_random_forest(forest, idx, idx.apply(probe)).collect()
+    out = models.score_random_forest(trees, idx, idx.apply(probe)).collect()
     assert len(out) == 1 and out[0].prediction in (0, 1)
     c.release()
 
@@ -91,8 +93,8 @@ def test_random_forest_with_many_empty_buckets(spark, tmp_path):
     scored = scorer(corpus.test)
     assert _accuracy(scored) > 0.8
     save(f"{tmp_path}/forest")
-    forest, indexers = models.load_random_forest(spark, f"{tmp_path}/forest")
-    again = models.score_random_forest(forest, indexers, indexers.apply_values(corpus.test))
+    trees, indexers = models.load_random_forest(spark, f"{tmp_path}/forest")
+    again = models.score_random_forest(trees, indexers, indexers.apply_values(corpus.test))
     key = lambda r: (r.post_id, r.prediction, r.predicted_label, round(r.incident_score, 9))
     assert sorted(map(key, again.collect())) == sorted(map(key, scored.collect()))
     corpus.release()
@@ -109,3 +111,44 @@ def test_best_split_by_hand():
         assert [int(best[c][0]) for c in ("node", "feature", "left", "zeros", "ones")] == [0, 1, codes, *left]
     # Feature 3 alone has as many ones as zeros everywhere.
     assert not len(best_splits(node[2:], entry[2:], zeros[2:], ones[2:], totals, np.zeros(4, bool))["node"])
+
+
+def test_rows_of_any_length_move_to_the_right_child():
+    # Invented rows in two trees: most have up to six features, a few have eighty. Each node splits by one feature.
+    rng = np.random.default_rng(3)
+    rows = [{int(f): int(rng.integers(1, 4)) for f in rng.choice(100, 80 if i % 100 == 7 else i % 7, False)} for i in range(300)]
+    packed = np.array([f << forest.CODE_BITS | code for row in rows for f, code in row.items()], np.int32)
+    splits = forest.Splits(rng.integers(0, 100, 9), rng.integers(0, 16, 9).astype(np.uint64), np.arange(18).reshape(9, 2))
+    at = rng.integers(0, 9, (2, 300))
+    order, depths, entries = forest._layered(packed, np.array([len(row) for row in rows]))
+    moved = splits.move(at[:, order], forest._layers(entries, depths))
+    for tree in range(2):
+        for i, got in zip(order, moved[tree]):
+            node = at[tree, i]
+            goes_left = int(splits.left[node]) >> rows[i].get(int(splits.feature[node]), 0) & 1
+            assert got == splits.to[node, 1 - goes_left]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        model_queries.confusion_counts,
+    ],
+)
+def test_the_three_models_are_fitted_at_the_same_time(spark, monkeypatch, tmp_path, query):
+    # Invented posts.
+    posts = spark.createDataFrame([(i, "", "", f"{'fire' if i % 2 else 'calm'} {i}", str(i % 2)) for i in range(20)], "post_id long, keyword string, location string, text string, target string")
+    posts.write.parquet(f"{tmp_path}/labeled_posts.parquet")
+    posts.drop("target").write.parquet(f"{tmp_path}/unlabeled_posts.parquet")
+    begun = Barrier(3, timeout=60)
+
+    class AllBegun(Exception):
+        pass
+
+    def fit(*_):
+        begun.wait()
+        raise AllBegun
+
+    monkeypatch.setattr(models, "fit_scorer", fit)
+    with pytest.raises(AllBegun):
+        query(spark, str(tmp_path))
