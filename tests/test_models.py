@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import forest, models
 from postlens.operators.forest import best_splits
-from postlens.plans import model_queries
+from postlens.plans import evaluation_queries, model_queries
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +133,7 @@ def test_rows_of_any_length_move_to_the_right_child():
     "query",
     [
         model_queries.confusion_counts,
+        evaluation_queries.copied_text_accuracy,
     ],
 )
 def test_the_three_models_are_fitted_at_the_same_time(spark, monkeypatch, tmp_path, query):
