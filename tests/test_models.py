@@ -136,6 +136,7 @@ def test_rows_of_any_length_move_to_the_right_child():
         evaluation_queries.copied_text_accuracy,
         model_queries.ensemble_submission,
         model_queries.model_comparison,
+        evaluation_queries.roc_curve,
     ],
 )
 def test_the_three_models_are_fitted_at_the_same_time(spark, monkeypatch, tmp_path, query):
